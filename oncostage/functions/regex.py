@@ -14,7 +14,7 @@ with it must never match the empty string.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FLAGS = "(?iUd)"
@@ -54,31 +54,48 @@ def first_position(text: Column, pattern: str) -> Column:
     return F.when(pos > 0, pos - 1)
 
 
-def mentions(text: Column, pattern: str) -> Column:
-    """Every match as ``struct(start, end, match)`` with 0-based, end-exclusive offsets.
+def add_mentions(df: DataFrame, text: str, pattern: str, out: str) -> DataFrame:
+    """Adds ``out``: every match as ``struct(start, end, match)`` with 0-based,
+    end-exclusive offsets.
 
     ``split(text, p, -1)`` yields the n+1 pieces around the n matches; the start of
-    match i is the total length of the pieces and matches before it.
-    """
+    match i is the total length of the pieces and matches before it.  Both arrays are
+    materialised as columns first, so each is computed once per row."""
     p = rx(pattern)
-    found = F.regexp_extract_all(text, F.lit(p), F.lit(0))
-    pieces = F.split(text, p, -1)
-    init = F.struct(F.lit(0).alias("pos"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("acc"))
+    found, pieces = out + "__found", out + "__pieces"
+    df = df.select(
+        "*",
+        F.regexp_extract_all(F.col(text), F.lit(p), F.lit(0)).alias(found),
+        F.split(F.col(text), p, -1).alias(pieces),
+    )
+    empty = F.array().cast("array<struct<start:int,end:int,match:string>>")
+    init = F.struct(F.lit(0).alias("pos"), empty.alias("acc"))
 
     def step(acc: Column, i: Column) -> Column:
-        start = acc["pos"] + F.length(F.element_at(pieces, i + 1))
-        m = F.element_at(found, i + 1)
+        start = acc["pos"] + F.length(F.element_at(F.col(pieces), i + 1))
+        m = F.element_at(F.col(found), i + 1)
         end = start + F.length(m)
         return F.struct(
             end.alias("pos"),
             F.array_append(acc["acc"], F.struct(start.alias("start"), end.alias("end"), m.alias("match"))).alias("acc"),
         )
 
-    n = F.size(found)
+    n = F.size(F.col(found))
     idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    return F.when(
-        text.isNotNull(), F.aggregate(idx, init, step, lambda acc: acc["acc"])
-    ).otherwise(F.array().cast("array<struct<start:int,end:int,match:string>>"))
+    value = F.when(F.col(text).isNotNull(), F.aggregate(idx, init, step, lambda acc: acc["acc"])).otherwise(empty)
+    return df.withColumn(out, value).drop(found, pieces)
+
+
+def add_match_groups(df: DataFrame, text: str, pattern: str, groups: int, out: str) -> DataFrame:
+    """Adds ``out``: array of ``struct(raw, g1..gk)`` for every match in text order (an
+    unmatched group is the empty string).  Each group array is its own column."""
+    names = [f"{out}__{g}" for g in range(groups + 1)]
+    df = df.select("*", *[all_matches(F.col(text), pattern, g).alias(names[g]) for g in range(groups + 1)])
+    zipped = F.transform(
+        F.col(names[0]),
+        lambda w, i: F.struct(w.alias("raw"), *[F.element_at(F.col(names[g]), i + 1).alias(f"g{g}") for g in range(1, groups + 1)]),
+    )
+    return df.withColumn(out, zipped).drop(*names)
 
 
 def window(text: Column, start: Column, end: Column) -> Column:

@@ -8,7 +8,7 @@ labels, or null when the grid has no cell.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,124 +17,115 @@ def _s(c: Column) -> Column:
 
 
 def component(value: Column, axis: str) -> Column:
-    """Lower-cased token without spaces and without the text before the first axis letter."""
+    """Lower-cased token without spaces and without the text before the first axis
+    letter.  One chain of replacements, so the input is referenced once."""
     v = F.replace(F.lower(F.trim(_s(value))), F.lit(" "), F.lit(""))
-    idx = F.instr(v, axis)
-    return F.when(idx > 0, F.substring(v, idx, 1 << 20)).otherwise(v)
+    return F.regexp_replace(v, f"^[^{axis}]*(?={axis})", "")
 
 
 def prefix(value: Column, axis: str) -> Column:
     """The part of a token before its axis letter ('' when there is none)."""
     v = F.replace(F.lower(_s(value)), F.lit(" "), F.lit(""))
-    idx = F.instr(v, axis)
-    return F.when(idx > 0, F.substring(v, 1, idx - 1)).otherwise(F.lit(""))
+    return F.regexp_extract(v, f"^([^{axis}]*){axis}", 1)
+
+
+def t_group_of(v: Column) -> Column:
+    """T group of a normalised T value: tis, t0, t1 (t1, t1mi, t1a-c), t2, t3, t4."""
+    return F.regexp_replace(F.regexp_replace(v, r"^t1(?:mi|[abc])?$", "t1"), r"^(t[234]).*$", "$1")
+
+
+def n_group_of(v: Column) -> Column:
+    """N group of a normalised N value: n0, n1mi, n1, n2, n3."""
+    return F.regexp_replace(v, r"^(n[123])(?!mi$).*$", "$1")
+
+
+def m_group_of(v: Column) -> Column:
+    """M group of a normalised M value: mx (also for none), m0, m1."""
+    return F.regexp_replace(F.regexp_replace(v, r"^(m1).*$", "$1"), r"^$", "mx")
 
 
 def t_group(t: Column) -> Column:
-    v = component(t, "t")
-    return (
-        F.when(v == "tis", "tis")
-        .when(v.isin("t1", "t1mi", "t1a", "t1b", "t1c"), "t1")
-        .when(v.startswith("t2"), "t2")
-        .when(v.startswith("t3"), "t3")
-        .when(v.startswith("t4"), "t4")
-        .otherwise(v)
-    )
+    return t_group_of(component(t, "t"))
 
 
 def n_group(n: Column) -> Column:
-    v = component(n, "n")
-    return (
-        F.when(v == "n0", "n0")
-        .when(v == "n1mi", "n1mi")
-        .when(v.startswith("n1"), "n1")
-        .when(v.startswith("n2"), "n2")
-        .when(v.startswith("n3"), "n3")
-        .otherwise(v)
-    )
+    return n_group_of(component(n, "n"))
 
 
 def m_group(m: Column) -> Column:
-    v = component(m, "m")
-    return (
-        F.when((v == "") | (v == "mx"), "mx")
-        .when(v.startswith("m1"), "m1")
-        .otherwise(v)
-    )
+    return m_group_of(component(m, "m"))
 
 
-def tnm_context(t: Column, n: Column, m: Column) -> Column:
-    """Context from the joined prefixes: post-treatment (y or r) first, then p, then c."""
-    joined = F.concat(prefix(t, "t"), prefix(n, "n"), prefix(m, "m"))
-    post = joined.contains("y") | joined.contains("r")
+def context_of(joined: Column) -> Column:
+    """Context from joined prefixes: post-treatment (y or r) first, then p, then c."""
     return (
-        F.when(post & joined.contains("p"), "post_treatment_pathologic")
-        .when(post & joined.contains("c"), "post_treatment_clinical")
-        .when(post, "post_treatment")
+        F.when(joined.rlike("[yr].*p|p.*[yr]"), "post_treatment_pathologic")
+        .when(joined.rlike("[yr].*c|c.*[yr]"), "post_treatment_clinical")
+        .when(joined.rlike("[yr]"), "post_treatment")
         .when(joined.contains("p"), "pathologic")
         .when(joined.contains("c"), "clinical")
         .otherwise("unknown")
     )
 
 
-def stage_generic(t: Column, n: Column, m: Column) -> Column:
-    """Organ-neutral grid: ``nx`` reads as ``n0`` and ``mx`` as ``m0``, with the suffix
-    `` (Mx)`` on a stage found with unknown M.  In situ N0 is Stage I here."""
-    tg, ng, mg = t_group(t), n_group(n), m_group(m)
+def tnm_context(t: Column, n: Column, m: Column) -> Column:
+    return context_of(F.concat(prefix(t, "t"), prefix(n, "n"), prefix(m, "m")))
+
+
+def generic_from_groups(tg: Column, ng: Column, mg: Column) -> Column:
+    """Organ-neutral grid on grouped values: ``nx`` reads as ``n0`` and ``mx`` as ``m0``,
+    with the suffix `` (Mx)`` on a stage found with unknown M.  In situ N0 is Stage I."""
     ln = F.when(ng == "nx", "n0").otherwise(ng)
-    lm = F.when(mg == "mx", "m0").otherwise(mg)
-    m0 = lm == "m0"
+    m1 = mg == "m1"
+    m0 = (mg == "mx") | (mg == "m0")
     base = (
-        F.when(lm == "m1", "Stage IV")
-        .when(tg.isin("tis", "t1") & (ln == "n0") & m0, "Stage I")
-        .when(((tg.isin("t0", "t1") & ln.isin("n1mi", "n1")) | ((tg == "t2") & (ln == "n0"))) & m0, "Stage IIA")
-        .when((((tg == "t2") & (ln == "n1")) | ((tg == "t3") & (ln == "n0"))) & m0, "Stage IIB")
-        .when(((tg.isin("t0", "t1", "t2") & (ln == "n2")) | ((tg == "t3") & ln.isin("n1", "n1mi", "n2"))) & m0, "Stage IIIA")
-        .when((tg == "t4") & ln.isin("n0", "n1", "n2") & m0, "Stage IIIB")
-        .when((ln == "n3") & m0, "Stage IIIC")
+        F.when(m1, "Stage IV")
+        .when(~m0, None)
+        .when(tg.isin("tis", "t1") & (ln == "n0"), "Stage I")
+        .when((tg.isin("t0", "t1") & ln.isin("n1mi", "n1")) | ((tg == "t2") & (ln == "n0")), "Stage IIA")
+        .when(((tg == "t2") & (ln == "n1")) | ((tg == "t3") & (ln == "n0")), "Stage IIB")
+        .when((tg.isin("t0", "t1", "t2") & (ln == "n2")) | ((tg == "t3") & ln.isin("n1", "n1mi", "n2")), "Stage IIIA")
+        .when((tg == "t4") & ln.isin("n0", "n1", "n2"), "Stage IIIB")
+        .when(ln == "n3", "Stage IIIC")
     )
-    return F.when(base.isNotNull() & (mg == "mx"), F.concat(base, F.lit(" (Mx)"))).otherwise(base)
+    return F.concat(base, F.when(mg == "mx", " (Mx)").otherwise(""))
 
 
-def stage_breast(t: Column, n: Column, m: Column) -> Column:
-    """Breast grid: N subcategories collapse to n1/n2/n3 (so N1mi reads as N1 and IB never
-    occurs), Tis N0 is Stage 0, unknown N or M gives null, a bare ``m`` counts as M0."""
-    tv = component(t, "t")
-    nv0 = component(n, "n")
-    nv = (
-        F.when(nv0.startswith("n3"), "n3")
-        .when(nv0.startswith("n2"), "n2")
-        .when(nv0.startswith("n1"), "n1")
-        .otherwise(nv0)
-    )
-    mv0 = component(m, "m")
-    mv = F.when(mv0 == "", "mx").otherwise(mv0)
+def stage_generic(t: Column, n: Column, m: Column) -> Column:
+    return generic_from_groups(t_group(t), n_group(n), m_group(m))
+
+
+def breast_from_components(tv: Column, nv0: Column, mv0: Column) -> Column:
+    """Breast grid on normalised values: N subcategories collapse to n1/n2/n3 (so N1mi
+    reads as N1 and IB never occurs), Tis N0 is Stage 0, unknown N or M gives null, a
+    bare ``m`` counts as M0."""
+    nv = F.regexp_replace(nv0, r"^(n[123]).*$", "$1")
+    mv = F.regexp_replace(mv0, r"^$", "mx")
     t01 = tv.isin("t0", "t1", "t1a", "t1b", "t1c", "t1mi")
     t1 = tv.isin("t1", "t1a", "t1b", "t1c", "t1mi")
+    t2, t3, t4 = tv.startswith("t2"), tv.startswith("t3"), tv.startswith("t4")
     return (
         F.when(mv.startswith("m1"), "Stage IV")
-        .when(nv.isin("", "nx") | mv.isin("", "mx"), None)
+        .when(nv.isin("", "nx") | (mv == "mx"), None)
         .when((tv == "tis") & (nv == "n0"), "Stage 0")
         .when(t1 & (nv == "n0"), "Stage IA")
-        .when((t01 & (nv == "n1")) | (tv.startswith("t2") & (nv == "n0")), "Stage IIA")
-        .when((tv.startswith("t2") & (nv == "n1")) | (tv.startswith("t3") & (nv == "n0")), "Stage IIB")
-        .when(
-            ((tv.startswith("t0") | tv.startswith("t1") | tv.startswith("t2")) & (nv == "n2"))
-            | (tv.startswith("t3") & nv.isin("n1", "n2")),
-            "Stage IIIA",
-        )
-        .when(tv.startswith("t4") & nv.isin("n0", "n1", "n2"), "Stage IIIB")
+        .when((t01 & (nv == "n1")) | (t2 & (nv == "n0")), "Stage IIA")
+        .when((t2 & (nv == "n1")) | (t3 & (nv == "n0")), "Stage IIB")
+        .when(((tv.startswith("t0") | tv.startswith("t1") | t2) & (nv == "n2")) | (t3 & nv.isin("n1", "n2")), "Stage IIIA")
+        .when(t4 & nv.isin("n0", "n1", "n2"), "Stage IIIB")
         .when(nv == "n3", "Stage IIIC")
     )
 
 
-def stage_melanoma(t: Column, n: Column, m: Column) -> Column:
-    """Melanoma grid by T column; T values outside it (t0, tx, t1mi, t1c, t4d) use the
-    organ-neutral grid.  Unknown M or N gives null; a bare ``m`` counts as known."""
-    tv = component(t, "t")
-    nv = component(n, "n")
-    mv0 = component(m, "m")
-    mv = F.when(mv0 == "", "mx").otherwise(mv0)
+def stage_breast(t: Column, n: Column, m: Column) -> Column:
+    return breast_from_components(component(t, "t"), component(n, "n"), component(m, "m"))
+
+
+def melanoma_from_components(tv: Column, nv: Column, mv0: Column, generic: Column) -> Column:
+    """Melanoma grid by T column on normalised values; T values outside it (t0, tx,
+    t1mi, t1c, t4d) take ``generic`` (the organ-neutral stage of the same T, N, M).
+    Unknown M or N gives null; a bare ``m`` counts as known."""
+    mv = F.regexp_replace(mv0, r"^$", "mx")
     n0 = nv == "n0"
 
     def by_n(if_n0: str, other: str) -> Column:
@@ -142,7 +133,6 @@ def stage_melanoma(t: Column, n: Column, m: Column) -> Column:
 
     t4b = (
         F.when(n0, "Stage IIC")
-        .when(nv.isin("n1", "n1a", "n1b", "n2", "n2a", "n2b"), "Stage IIIB")
         .when(nv.isin("n3", "n3a", "n3b", "n3c"), "Stage IIIC")
         .otherwise("Stage IIIB")
     )
@@ -156,8 +146,28 @@ def stage_melanoma(t: Column, n: Column, m: Column) -> Column:
         .when(tv.isin("t2b", "t3", "t3a"), by_n("Stage IIA", "Stage IIIB"))
         .when(tv.isin("t3b", "t4", "t4a"), by_n("Stage IIB", "Stage IIIB"))
         .when(tv == "t4b", t4b)
-        .otherwise(stage_generic(t, n, m))
+        .otherwise(generic)
+    )
+
+
+def stage_melanoma(t: Column, n: Column, m: Column) -> Column:
+    return melanoma_from_components(component(t, "t"), component(n, "n"), component(m, "m"), stage_generic(t, n, m))
+
+
+def add_stage_columns(df: DataFrame, t: str, n: str, m: str, prefix_: str = "_s") -> DataFrame:
+    """Adds normalised values, groups and the three grid stages as columns, each step a
+    projection of its own so every value is computed once:
+    ``{p}_generic``, ``{p}_breast``, ``{p}_melanoma``."""
+    p = prefix_
+    df = df.select("*", component(F.col(t), "t").alias(f"{p}_t"), component(F.col(n), "n").alias(f"{p}_n"), component(F.col(m), "m").alias(f"{p}_m"))
+    df = df.select("*", t_group_of(F.col(f"{p}_t")).alias(f"{p}_tg"), n_group_of(F.col(f"{p}_n")).alias(f"{p}_ng"), m_group_of(F.col(f"{p}_m")).alias(f"{p}_mg"))
+    df = df.select(
+        "*",
+        generic_from_groups(F.col(f"{p}_tg"), F.col(f"{p}_ng"), F.col(f"{p}_mg")).alias(f"{p}_generic"),
+        breast_from_components(F.col(f"{p}_t"), F.col(f"{p}_n"), F.col(f"{p}_m")).alias(f"{p}_breast"),
     )
+    df = df.withColumn(f"{p}_melanoma", melanoma_from_components(F.col(f"{p}_t"), F.col(f"{p}_n"), F.col(f"{p}_m"), F.col(f"{p}_generic")))
+    return df.drop(f"{p}_t", f"{p}_n", f"{p}_m", f"{p}_tg", f"{p}_ng", f"{p}_mg")
 
 
 # Ordering keys -------------------------------------------------------------------------

@@ -205,6 +205,7 @@ def document_corpus(indexed: DataFrame, doc_text: DataFrame) -> DataFrame:
     staged = joined.withColumn("status", status)
     ok = F.col("status") == "ok"
     decode_err = F.col("status") == "decode_error"
+    readable = F.col("status").isin("ok", "filtered_out") & F.col("text").isNotNull()
     return staged.select(
         "sidecar_path",
         "ipp",
@@ -219,6 +220,9 @@ def document_corpus(indexed: DataFrame, doc_text: DataFrame) -> DataFrame:
         F.when(decode_err, F.lit("sidecar is not JSON in utf-8, cp1252 or latin-1"))
         .when(F.col("status") == "pdf_extract_error", F.col("pdf_error"))
         .alias("error"),
+        # The PDF text of readable files whatever the status (excluded files included),
+        # for the jobs that read every readable report; not part of the stored table.
+        F.when(readable, F.col("text")).alias("readable_text"),
     )
 
 

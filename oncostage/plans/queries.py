@@ -8,12 +8,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oncostage.functions import lexicon as lex
 from oncostage.functions import tnm
+from oncostage.functions.regex import add_mentions
 from oncostage.operators import cohort as cohort_ops
 from oncostage.operators import documents as doc_ops
 from oncostage.operators import loading
 from oncostage.operators import reports
-from oncostage.plans import inputs
+from oncostage.operators import biomarkers as bio_ops
+from oncostage.operators import patients as patient_ops
+from oncostage.operators import signals as signal_ops
+from oncostage.operators import staging as staging_ops
+from oncostage.plans import inputs, pipeline
 from oncostage.sources import results_csv
 from oncostage.sources.pdf_text import normalized_pages
 from oncostage.sources.sidecars import scan_sidecars as scan_sidecar_files
@@ -325,3 +331,274 @@ def document_filter_audit(
     spark: SparkSession, data_dir: str, basis: str = "none", min_date: str | None = None, filter_labels: bool = True
 ) -> DataFrame:
     return doc_ops.document_filter_audit(inputs.indexed(spark, data_dir), inputs.pages(spark, data_dir), basis, min_date, filter_labels)
+
+
+# Staging stack ---------------------------------------------------------------------------------
+
+
+
+def _docs_c50(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored document table with the C50 cohort's organ and diagnosis date."""
+    return pipeline.with_cohort(pipeline.stored_corpus(spark, data_dir), inputs.cohort_c50(spark, data_dir))
+
+
+def _ok_text(docs: DataFrame) -> DataFrame:
+    return docs.where(F.col("status") == "ok")
+
+
+def treatment_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = inputs.document_text(spark, data_dir).where(F.col("text").isNotNull())
+    cols = signal_ops.treatment_columns(F.col("text"))
+    return t.select(
+        "pdf_path",
+        cols["treatment_detected"].alias("treatment_detected"),
+        cols["treatment_keywords"].alias("treatment_keywords"),
+        cols["surgery_detected"].alias("surgery_detected"),
+        cols["chemo_detected"].alias("chemo_detected"),
+        cols["radiotherapy_detected"].alias("radiotherapy_detected"),
+    )
+
+
+def disease_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = pipeline.with_cohort(inputs.corpus(spark, data_dir), inputs.cohort_c50(spark, data_dir)).where(F.col("text").isNotNull())
+    cols = signal_ops.disease_columns(F.col("text"), F.col("organe"), F.col("document_kind"))
+    return docs.select("sidecar_path", *[cols[k].alias(k) for k in ("is_prostate", "is_breast", "is_melanoma", "imaging_evidence")])
+
+
+def _text_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.document_text(spark, data_dir).where(F.col("text").isNotNull())
+
+
+def explicit_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging_ops.add_explicit_stage(_text_rows(spark, data_dir).select("pdf_path", "text"), out="stage").select("pdf_path", "stage")
+
+
+def in_situ_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = inputs.corpus(spark, data_dir).where(F.col("text").isNotNull() & (F.col("document_kind") == "pathology"))
+    flag = staging_ops.in_situ_stage(F.col("text"), F.col("document_kind"))
+    return docs.select("sidecar_path", F.when(flag, "tis").alias("t"), F.when(flag, "Stage I").alias("stage"))
+
+
+def histology(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _text_rows(spark, data_dir).select("pdf_path", bio_ops.histology(F.col("text")).alias("histology_type"))
+
+
+def sbr_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return document_biomarkers(spark, data_dir).select("pdf_path", "grade_sbr", "sbr_tubule_score", "sbr_nuclear_score", "sbr_mitotic_score")
+
+
+def pdl1(spark: SparkSession, data_dir: str) -> DataFrame:
+    return document_biomarkers(spark, data_dir).select("pdf_path", "pdl1_cps_value", "pdl1_cps_status_project")
+
+
+def document_biomarkers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bio_ops.document_biomarkers(_text_rows(spark, data_dir).select("pdf_path", "text")).drop("text")
+
+
+def hormone_receptors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return document_biomarkers(spark, data_dir).select(
+        "pdf_path", "er_percent", "er_intensity", "er_status", "pr_percent", "pr_intensity", "pr_status", "hormone_receptor_status_project"
+    )
+
+
+def her2(spark: SparkSession, data_dir: str) -> DataFrame:
+    return document_biomarkers(spark, data_dir).select(
+        "pdf_path", "her2_ihc_score", "her2_ish_result", "her2_status", "her2_qualification_project"
+    )
+
+
+def lobular_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.lobular_gate(inputs.corpus(spark, data_dir))
+
+
+def first_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = inputs.corpus(spark, data_dir).where(F.col("ipp").isNotNull())
+    cols = signal_ops.treatment_columns(F.col("text"))
+    ok = F.col("status") == "ok"
+    flagged = docs.select(
+        "ipp",
+        F.col("date_key").alias("document_date"),
+        *[F.coalesce(F.when(ok, cols[k]), F.lit(False)).alias(k) for k in ("surgery_detected", "chemo_detected", "radiotherapy_detected")],
+    )
+    return patient_ops.first_treatment_dates(flagged)
+
+
+def _signal_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signal_ops.document_signals(_ok_text(_docs_c50(spark, data_dir)))
+
+
+def metastasis_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = add_mentions(_ok_text(inputs.corpus(spark, data_dir)).select("sidecar_path", "pdf_path", "text"), "text", lex.METASTASIS, "_m")
+    return docs.select("sidecar_path", "pdf_path", signal_ops.metastasis_signal(F.col("text"), F.col("_m")).alias("metastasis_signal"))
+
+
+def nodal_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _signal_docs(spark, data_dir).select(
+        "sidecar_path",
+        "pdf_path",
+        "nodal_positive",
+        "nodal_uncertain",
+        signal_ops.inferred_n(F.col("nodal_positive"), F.col("nodal_uncertain"), F.col("imaging_evidence")).alias("inferred_n"),
+    )
+
+
+def melanoma_nodal_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _signal_docs(spark, data_dir).where(F.col("is_melanoma")).select("sidecar_path", "pdf_path", "melanoma_nodal_signal")
+
+
+def melanoma_metastasis(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = _signal_docs(spark, data_dir).where(F.col("is_melanoma"))
+    t = F.col("text")
+    return docs.select(
+        "sidecar_path",
+        "pdf_path",
+        "melanoma_confirmed",
+        F.when(F.col("melanoma_confirmed"), signal_ops.melanoma_m_subtype(t)).alias("m_subtype"),
+        signal_ops.ldh_status(t).alias("ldh_status"),
+    )
+
+
+def resolve_metastasis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _signal_docs(spark, data_dir).select(
+        "sidecar_path", "pdf_path", "metastasis_signal", "is_breast", "is_melanoma", "metastasis_detected"
+    )
+
+
+def stage_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One 23-field staging result per document, with the manifest cohort attached."""
+    docs = pipeline.with_cohort(pipeline.stored_corpus(spark, data_dir), pipeline.manifest_cohort(spark, data_dir))
+    return pipeline.document_facts(docs).drop("is_breast", "is_melanoma", "is_prostate", "organe", "diagnosis_date")
+
+
+def _facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    docs = _docs_c50(spark, data_dir)
+    return pipeline.document_facts_stored(docs), docs
+
+
+def tnm_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = signal_ops.document_signals(_ok_text(_docs_c50(spark, data_dir)))
+    c = staging_ops.add_tnm_candidates(docs)
+    return c.select("sidecar_path", "pdf_path", F.posexplode("_cands").alias("position", "c")).select(
+        "sidecar_path", "pdf_path", "position", "c.raw", "c.t", "c.n", "c.m", "c.stage", "c.context"
+    )
+
+
+def best_tnm_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = staging_ops.add_tnm_candidates(signal_ops.document_signals(_ok_text(_docs_c50(spark, data_dir))))
+    prefs = staging_ops.preferred_contexts(F.col("document_kind"), F.col("surgery_detected"), F.col("chemo_detected"), F.col("radiotherapy_detected"))
+    docs = docs.withColumn("_pool", staging_ops.candidate_pool(F.col("_cands"), F.col("is_prostate")))
+    best = staging_ops.choose_candidate(F.col("_pool"), prefs)
+    return docs.select("sidecar_path", "pdf_path", "document_kind", best.alias("c")).where(F.col("c").isNotNull()).select(
+        "sidecar_path", "pdf_path", "document_kind", "c.raw", "c.t", "c.n", "c.m", "c.stage", "c.context"
+    )
+
+
+def _facts_only(spark, data_dir) -> DataFrame:
+    return pipeline.document_facts(_docs_c50(spark, data_dir))
+
+
+def complete_partial_tnm(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = _facts_only(spark, data_dir)
+    return f.where(F.size("all_tnm_matches") > 0).select("metadata_file", "pdf_file", "tnm_raw", "t", "n", "m", "stage", "status", "reason", "tnm_context")
+
+
+def _rule_rows(spark, data_dir, contexts=None, reasons=None) -> DataFrame:
+    f = _facts_only(spark, data_dir)
+    cond = F.lit(True)
+    if contexts:
+        cond = cond & F.col("tnm_context").isin(*contexts)
+    if reasons:
+        cond = cond & F.col("reason").isin(*reasons)
+    return f.where(cond).select("metadata_file", "pdf_file", "tnm_raw", "t", "n", "m", "stage", "status", "reason", "tnm_context")
+
+
+def breast_pathological_tnm(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = _ok_text(inputs.corpus(spark, data_dir))
+    p = staging_ops.add_breast_ptnm(docs)
+    return p.where(F.col("_ptnm").isNotNull()).select(
+        "pdf_path", "_ptnm.raw", "_ptnm.t", "_ptnm.n", "_ptnm.m",
+        tnm.stage_breast(F.col("_ptnm.t"), F.col("_ptnm.n"), F.col("_ptnm.m")).alias("stage"),
+    )
+
+
+def breslow_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    R = staging_ops.REASONS
+    return _rule_rows(spark, data_dir, reasons=[R["breslow_staged"], R["breslow_unstaged"], R["breslow_fallback_staged"], R["breslow_fallback_unstaged"]])
+
+
+def melanoma_t_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    R = staging_ops.REASONS
+    return _rule_rows(spark, data_dir, reasons=[R["mel_t_staged"], R["mel_t_unstaged"]])
+
+
+def prostate_t_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    R = staging_ops.REASONS
+    return _rule_rows(spark, data_dir, reasons=[R["prostate_staged"], R["prostate_unstaged"]])
+
+
+def reconstruct_tnm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rule_rows(spark, data_dir, reasons=[staging_ops.REASONS["reconstructed"]])
+
+
+def first_metastatic_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patient_ops.first_metastatic_date(_facts_only(spark, data_dir).where(F.col("ipp").isNotNull()))
+
+
+def patient_document_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patient_ops.patient_document_stats(_facts_only(spark, data_dir))
+
+
+def _selection(spark, data_dir, strategy="baseline") -> DataFrame:
+    return patient_ops.select_patients(_facts_only(spark, data_dir), strategy)
+
+
+def _flat_selection(sel: DataFrame) -> DataFrame:
+    r = F.col("row")
+    return sel.select(
+        "ipp", "selection_reason", r["metadata_file"].alias("metadata_file"), r["document_date"].alias("document_date"),
+        r["document_kind"].alias("document_kind"), r["tnm_context"].alias("tnm_context"), r["tnm_raw"].alias("tnm_raw"),
+        r["t"].alias("t"), r["n"].alias("n"), r["m"].alias("m"), r["stage"].alias("stage"), "documents_seen", "documents_with_stage",
+    )
+
+
+def select_breast_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _flat_selection(_selection(spark, data_dir)).where(F.col("selection_reason").startswith("breast_"))
+
+
+def select_melanoma_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = _docs_c50(spark, data_dir)
+    return _flat_selection(patient_ops.select_patients(pipeline.document_facts(docs), "baseline")).where(F.col("selection_reason").startswith("melanoma_"))
+
+
+def select_generic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    sel = _flat_selection(_selection(spark, data_dir))
+    return sel.where(~F.col("selection_reason").startswith("breast_") & ~F.col("selection_reason").startswith("melanoma_"))
+
+
+def select_surgical_pathology(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _flat_selection(_selection(spark, data_dir)).where(F.col("selection_reason") == "surgery_first_pathologic_tnm_precise")
+
+
+def select_latest_or_highest(spark: SparkSession, data_dir: str, strategy: str = "latest") -> DataFrame:
+    return _flat_selection(_selection(spark, data_dir, strategy))
+
+
+def merge_biomarkers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.patient_biomarkers(_docs_c50(spark, data_dir))
+
+
+def consolidate_biomarkers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.patient_biomarkers(_docs_c50(spark, data_dir))
+
+
+def patient_results(spark: SparkSession, data_dir: str, strategy: str = "baseline", as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    facts, docs = _facts(spark, data_dir)
+    return pipeline.patient_results(facts, docs, strategy, as_of)
+
+
+def patient_results_latest(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return patient_results(spark, data_dir, "latest", as_of)
+
+
+def patient_results_highest(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return patient_results(spark, data_dir, "highest", as_of)

@@ -20,9 +20,16 @@ JOB_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "oncostage") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "oncostage", driver_memory: str = "16g"
+) -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app)
-    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false").config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = (
+        builder.config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
+    )
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
