@@ -154,6 +154,15 @@ def stage_melanoma(t: Column, n: Column, m: Column) -> Column:
     return melanoma_from_components(component(t, "t"), component(n, "n"), component(m, "m"), stage_generic(t, n, m))
 
 
+def add_generic_stage(df: DataFrame, t: str, n: str, m: str, out: str) -> DataFrame:
+    """Adds ``out``, the organ-neutral stage of three columns, with the groups
+    materialised first so the grid reads plain column references."""
+    g = out + "__"
+    df = df.select("*", t_group(F.col(t)).alias(g + "tg"), n_group(F.col(n)).alias(g + "ng"), m_group(F.col(m)).alias(g + "mg"))
+    df = df.withColumn(out, generic_from_groups(F.col(g + "tg"), F.col(g + "ng"), F.col(g + "mg")))
+    return df.drop(g + "tg", g + "ng", g + "mg")
+
+
 def add_stage_columns(df: DataFrame, t: str, n: str, m: str, prefix_: str = "_s") -> DataFrame:
     """Adds normalised values, groups and the three grid stages as columns, each step a
     projection of its own so every value is computed once:

@@ -181,6 +181,12 @@ CORPUS_COLUMNS = [
 ]
 
 
+def corpus_schema() -> str:
+    """The stored document table's schema, as DDL."""
+    types = {"excluded": "boolean"}
+    return ", ".join(f"{c} {types.get(c, 'string')}" for c in CORPUS_COLUMNS)
+
+
 def document_corpus(indexed: DataFrame, doc_text: DataFrame) -> DataFrame:
     """The stored document table: one row per sidecar with its status and text.
 

@@ -62,8 +62,12 @@ def with_cohort(corpus: DataFrame, cohort: DataFrame) -> DataFrame:
 
 
 def document_facts(docs: DataFrame) -> DataFrame:
-    """Staging results of documents with cohort fields; text is dropped."""
-    return staging.stage_documents(signals.document_signals(docs))
+    """Staging results of documents with cohort fields; text is dropped.
+
+    The signals and two steps of the staging cascade are stored as they are made, which
+    keeps each plan short (see :func:`staging.stage_documents`)."""
+    with_signals = stored(signals.document_signals(docs), "document_signals")
+    return staging.stage_documents(with_signals, cut=lambda d: stored(d, "staging_step"))
 
 
 def document_facts_stored(docs: DataFrame) -> DataFrame:
@@ -148,3 +152,39 @@ def lobular_gate(docs: DataFrame) -> DataFrame:
     return hist.groupBy("ipp").agg(F.array_sort(F.collect_list(F.struct(key.alias("k"), src.alias("s")))).alias("x")).select(
         "ipp", F.transform("x", lambda e: e["s"]).alias("sources")
     )
+
+
+def cohort_corpus(spark: SparkSession, data_dir: str, cohort: DataFrame) -> DataFrame:
+    """The document table of cohort patients only.
+
+    Sidecars are cut to the cohort with a semi join, and pages to those sidecars' PDFs,
+    before any page text is assembled, so documents of other patients cost one narrow
+    scan and nothing more."""
+    ids = cohort.select("ipp").where(F.col("ipp").isNotNull())
+    idx = inputs.indexed(spark, data_dir).join(ids, "ipp", "left_semi")
+    pdfs = idx.select("pdf_path").where(F.col("pdf_path").isNotNull())
+    pages = inputs.pages(spark, data_dir).join(pdfs, "pdf_path", "left_semi")
+    from oncostage.sources.pdf_text import extract_document_text
+
+    return doc_ops.document_corpus(idx, extract_document_text(pages))
+
+
+def gated_patient_results(facts: DataFrame, docs: DataFrame, gate: DataFrame, strategy: str, as_of: str) -> DataFrame:
+    """Patient results for the patients of ``gate`` only (a semi join on ipp)."""
+    ids = gate.select("ipp")
+    return patient_results(facts.join(ids, "ipp", "left_semi"), docs.join(ids, "ipp", "left_semi"), strategy, as_of)
+
+
+def restage_patients(spark: SparkSession, data_dir: str, docs: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Patient stage rows (42 result columns plus the diagnosis fields) for the patients
+    of ``docs``, which must hold all of their documents; C50/D05 cohort since 2020."""
+    from oncostage.functions.labels import table_stage
+    from oncostage.operators.cohort import DEFAULT_AS_OF
+
+    as_of = as_of or DEFAULT_AS_OF
+    cohort = inputs.cohort_breast(spark, data_dir, as_of)
+    staged_docs = stored(with_cohort(docs, cohort), "restage_documents")
+    facts = document_facts_stored(staged_docs)
+    results = patient_results(facts, staged_docs, "baseline", as_of)
+    diag = cohort.select("ipp", "organe", "code_cim", "date_diag_tkc", "date_diag_dcc")
+    return results.withColumn("stage", table_stage(F.col("stage"))).join(diag, "ipp", "inner")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from oncostage.functions import lexicon as lex
 from oncostage.functions import tnm
+from oncostage.functions.labels import table_stage
 from oncostage.functions.regex import add_mentions
 from oncostage.operators import cohort as cohort_ops
 from oncostage.operators import documents as doc_ops
@@ -602,3 +603,86 @@ def patient_results_latest(spark: SparkSession, data_dir: str, as_of: str = DEFA
 
 def patient_results_highest(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return patient_results(spark, data_dir, "highest", as_of)
+
+
+# End-to-end jobs -------------------------------------------------------------------------------
+
+
+def lobular_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, table: str = COUNT_TABLE) -> DataFrame:
+    """The registry count report from the documents themselves.
+
+    C50 cohort from 2015 -> its documents (stored once) -> patients with a lobular
+    pathology report -> staging, baseline choice and biomarkers -> distinct patients per
+    diagnosis year and normalised stage, as the dense grid that replaces the count table.
+    Every step after the document table works on narrow rows keyed by ipp."""
+    cohort = inputs.cohort_c50(spark, data_dir)
+    docs = pipeline.stored(pipeline.with_cohort(pipeline.cohort_corpus(spark, data_dir, cohort), cohort), "lobular_documents")
+    gate = pipeline.lobular_gate(docs)
+    gated_docs = docs.join(gate.select("ipp"), "ipp", "left_semi")
+    facts = pipeline.document_facts_stored(gated_docs)
+    results = pipeline.patient_results(facts, gated_docs, "baseline", as_of)
+    counts = reports.lobular_counts_from_results(spark, results, cohort, as_of)
+    schema, name = table.split(".", 1)
+    existing = loading.catalogued_columns(inputs.table(spark, data_dir, "target_columns"), schema, name)
+    return loading.replace_counts(default_store(spark), counts, table, existing)
+
+
+def patient_stage_table(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, table: str = PATIENT_TABLE) -> DataFrame:
+    """The patient stage table from the documents themselves.
+
+    C50/D05 cohort sampled from 2020 to ``as_of`` -> its documents -> staging, baseline
+    choice and biomarkers for every patient (no gate) -> the 42 result columns plus the
+    cohort's diagnosis fields, typed to the 46-column contract -> upsert by ipp into the
+    stored table, other patients untouched."""
+    catalogue = inputs.table(spark, data_dir, "target_columns")
+    schema, name = table.split(".", 1)
+    loading.assert_target_conforms(spark, catalogue, schema, name)
+    cohort = inputs.cohort_breast(spark, data_dir, as_of)
+    loaded = pipeline.restage_patients(spark, data_dir, pipeline.cohort_corpus(spark, data_dir, cohort), as_of)
+    state = loading.upsert(_patients(spark, data_dir), loaded)
+    return loading.publish_patient_stage(default_store(spark), state, table + "_from_documents")
+
+
+# Streaming jobs --------------------------------------------------------------------------------
+
+
+def stream_document_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Ingest the sidecar folder as a file stream into a document table and return the
+    table once every file present has been processed (a scheduled, restartable run).
+    Rerunning with the same ``output`` and ``checkpoint`` resumes where it stopped."""
+    from oncostage.streaming import ingest
+
+    output = output or _run_dir(spark, "document_stream")
+    checkpoint = checkpoint or _run_dir(spark, "document_stream_checkpoint")
+    ingest.start_document_ingest(spark, data_dir, output, checkpoint, files_per_batch).awaitTermination()
+    return ingest.read_document_table(spark, output)
+
+
+def stream_patient_stage_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    table: str = PATIENT_TABLE,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Restage only the patients touched by newly arrived sidecars and upsert their rows
+    into the stored patient stage table; returns the table after the run.  The table
+    starts from the current patient table; each batch's upsert is one new snapshot."""
+    from oncostage.streaming import ingest
+
+    store = default_store(spark)
+    target = table + "_stream"
+    output = output or _run_dir(spark, "restage_documents")
+    checkpoint = checkpoint or _run_dir(spark, "restage_checkpoint")
+    if not store.exists(target):
+        loading.publish_patient_stage(store, loading.align_patient_stage(_patients(spark, data_dir)), target)
+
+    def publish(batch_id: int, touched: DataFrame, rows: DataFrame) -> None:
+        current = store.read(target)
+        loading.publish_patient_stage(store, loading.upsert(current, rows), target)
+
+    ingest.start_patient_stage_refresh(spark, data_dir, output, checkpoint, publish, files_per_batch).awaitTermination()
+    return loading.enforce_schema(store.read(target), loading.PATIENT_STAGE)
