@@ -297,7 +297,7 @@ def consolidate_biomarkers(eligible: DataFrame) -> DataFrame:
         .agg(F.min(key).alias("first"))
         .groupBy("ipp", "tier")
         .agg(F.array_sort(F.collect_list(F.struct(F.col("first"), F.col("histology_type")))).alias("vals"))
-        .select("ipp", "tier", histology_fold(F.col("vals")[0]["histology_type"], F.element_at("vals", 2)["histology_type"]).alias("histology_type"))
+        .select("ipp", "tier", histology_fold(F.col("vals")[0]["histology_type"], F.try_element_at("vals", F.lit(2))["histology_type"]).alias("histology_type"))
     )
     tiers = per_tier.join(hist, ["ipp", "tier"], "left")
     # Tier 2 fills only fields that tier 1 left empty.

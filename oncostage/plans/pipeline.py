@@ -93,7 +93,10 @@ def eligible_biomarker_documents(docs: DataFrame) -> DataFrame:
 
 
 def patient_biomarkers(docs: DataFrame) -> DataFrame:
-    eligible = bio.document_biomarkers(eligible_biomarker_documents(docs)).drop("text")
+    """Consolidated biomarkers per patient.  The per-document fields are stored before
+    the per-patient fold: folded directly, the optimizer would inline the extraction
+    expressions into the aggregate and evaluate them once per field."""
+    eligible = stored(bio.document_biomarkers(eligible_biomarker_documents(docs)).drop("text"), "document_biomarkers")
     return bio.consolidate_biomarkers(eligible)
 
 

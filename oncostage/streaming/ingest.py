@@ -43,10 +43,17 @@ def batch_documents(sidecars: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def sidecar_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(spark.read.parquet(table_path(data_dir, "sidecar_files")).schema)
+    """New sidecar files as a stream.  The sidecar table is a folder that files are added
+    to; a table stored as a single Parquet file is watched through its parent folder,
+    filtered to that file name."""
+    path = table_path(data_dir, "sidecar_files")
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _conform(reader.parquet(table_path(data_dir, "sidecar_files")), "sidecar_files")
+    if os.path.isfile(path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
+    return _conform(reader.parquet(path), "sidecar_files")
 
 
 def start_document_ingest(
