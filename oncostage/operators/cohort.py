@@ -201,3 +201,36 @@ def write_cohort_manifest(cohort: DataFrame, path: str, records_per_file: int =
     docs = manifest_documents(cohort, records_per_file)
     docs.repartition("bucket").write.partitionBy("bucket").text(path)
     return path
+
+
+# Each patient's first C50 diagnosis sampled from 2015, in plain SQL (DuckDB dialect) over
+# a view named ``diagnoses``; the tests compare it with :func:`first_diagnosis`.
+FIRST_DIAGNOSIS_SQL = r"""
+WITH kept AS (
+    SELECT
+        diagnostic_id,
+        nullif(regexp_replace(ipp_ocr, '^\s+|\s+$', '', 'g'), '') AS ipp,
+        date_prelevement AS sample_ts,
+        nullif(regexp_replace(code_cim, '^\s+|\s+$', '', 'g'), '') AS code_cim,
+        libelle_cim, code_morphologique, tnm_code, cancer_type, cancer_site,
+        stage_date AS stage_ts,
+        date_diagnostic_created_at
+    FROM diagnoses
+),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY ipp
+        ORDER BY sample_ts ASC NULLS LAST, stage_ts ASC NULLS LAST,
+                 date_diagnostic_created_at ASC NULLS LAST, diagnostic_id ASC
+    ) AS rn
+    FROM kept
+    WHERE ipp IS NOT NULL
+      AND sample_ts >= TIMESTAMP '2015-01-01 00:00:00'
+      AND upper(substr(code_cim, 1, 3)) = 'C50'
+)
+SELECT diagnostic_id, ipp, CAST(sample_ts AS DATE) AS date_prelevement, code_cim, libelle_cim,
+       code_morphologique, tnm_code, cancer_type, cancer_site, CAST(stage_ts AS DATE) AS stage_date,
+       date_diagnostic_created_at
+FROM ranked
+WHERE rn = 1
+"""

@@ -79,11 +79,6 @@ def upsert(target: DataFrame, new_rows: DataFrame) -> DataFrame:
 # Target contract -------------------------------------------------------------------
 
 
-def contract_frame(spark: SparkSession) -> DataFrame:
-    rows = [(n, udt, i + 1) for i, (n, _, udt) in enumerate(PATIENT_STAGE_COLUMNS)]
-    return spark.createDataFrame(rows, "column_name string, expected_type string, position int")
-
-
 def check_table_contract(spark: SparkSession, catalogue: DataFrame) -> DataFrame:
     """Violations of the 46-column contract for every catalogued table with an ipp column.
 
@@ -91,8 +86,14 @@ def check_table_contract(spark: SparkSession, catalogue: DataFrame) -> DataFrame
     lists the columns whose type differs.  Extra columns and order are not checked."""
     cat = catalogue.select("table_schema", "table_name", "column_name", "udt_name").distinct()
     tables = cat.where(F.col("column_name") == "ipp").select("table_schema", "table_name").distinct()
-    contract = F.broadcast(contract_frame(spark))
-    expected = tables.crossJoin(contract)
+    # Each catalogued table row is expanded to the 46 contract columns it should have.
+    contract = F.array(
+        *[
+            F.struct(F.lit(n).alias("column_name"), F.lit(udt).alias("expected_type"))
+            for n, _, udt in PATIENT_STAGE_COLUMNS
+        ]
+    )
+    expected = tables.select("table_schema", "table_name", F.inline(contract))
     joined = expected.join(cat, ["table_schema", "table_name", "column_name"], "left")
     missing_per_table = joined.groupBy("table_schema", "table_name").agg(
         F.count_if(F.col("udt_name").isNull()).alias("n_missing")

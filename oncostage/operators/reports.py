@@ -76,8 +76,7 @@ def annual_stage_counts(joined: DataFrame) -> DataFrame:
 def count_grid(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
     """Every (annee, label) of the published table: years x 16 labels."""
     years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("annee"))
-    labels = spark.createDataFrame([(s,) for s in COUNT_STAGES], "stage string")
-    return years.crossJoin(F.broadcast(labels))
+    return years.select("annee", F.explode(F.array(*[F.lit(s) for s in COUNT_STAGES])).alias("stage"))
 
 
 def densify_counts(spark: SparkSession, sparse: DataFrame, as_of: str, first_year: int = FIRST_COUNT_YEAR) -> DataFrame:

@@ -151,9 +151,8 @@ def _grid(spark: SparkSession, data_dir: str, t_values, n_values, m_values) -> D
         return F.explode(F.array(*[F.lit(v).cast("string") for v in vals])).alias(name)
 
     t = base.select(values("t", t_values))
-    n = base.select(values("n", n_values))
-    m = base.select(values("m", m_values))
-    return t.crossJoin(n).crossJoin(m)
+    tn = t.select("t", values("n", n_values))
+    return tn.select("t", "n", values("m", m_values))
 
 
 def _stage_grid(spark, data_dir, fn) -> DataFrame:

@@ -42,3 +42,22 @@ def scan_diagnoses(raw: DataFrame) -> DataFrame:
         F.col("date_prelevement").alias("sample_ts"),
         F.col("stage_date").alias("stage_ts"),
     )
+
+
+# The same scan in plain SQL (DuckDB dialect) over a view named ``diagnoses``; the tests
+# compare the two.
+SCAN_DIAGNOSES_SQL = r"""
+SELECT
+    diagnostic_id,
+    nullif(regexp_replace(ipp_ocr, '^\s+|\s+$', '', 'g'), '') AS ipp,
+    CAST(date_prelevement AS DATE) AS date_prelevement,
+    nullif(regexp_replace(code_cim, '^\s+|\s+$', '', 'g'), '') AS code_cim,
+    libelle_cim,
+    code_morphologique,
+    tnm_code,
+    cancer_type,
+    cancer_site,
+    CAST(stage_date AS DATE) AS stage_date,
+    date_diagnostic_created_at
+FROM diagnoses
+"""

@@ -36,10 +36,8 @@ def test_filter_diagnoses_bounds(spark, small_dir):
 
 
 def test_first_diagnosis_odd_rows(spark, data_root):
+    """One row per patient on the table with nulls, repeats and repeated keys."""
     import os
 
-    odd = os.path.join(data_root, "..", "odd") if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
-    if not os.path.isdir(odd):
-        return
-    got = q.first_diagnosis(spark, odd)
+    got = q.first_diagnosis(spark, os.path.join(data_root, "odd"))
     assert got.count() == got.select("ipp").distinct().count()

@@ -7,7 +7,8 @@ from oncostage.streaming import ingest
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.select(*sorted(df.columns)).collect())
+    rows = [tuple(r) for r in df.select(*sorted(df.columns)).collect()]
+    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def test_stream_ingest_resumes_without_loss_or_repeats(spark, small_dir, tmp_path):
