@@ -278,6 +278,31 @@ def histology_fold(first: Column, second: Column) -> Column:
     )
 
 
+def fold_per_tier(docs: DataFrame) -> DataFrame:
+    """One folded record per (ipp, tier): maxima for numbers and ordinals, POSITIVE or
+    AMPLIFIED winning, histology from the first two distinct values in ``_order``.
+    Every field is a partial aggregate; only histology gathers values, and those are the
+    distinct histology types of one patient's tier, a small vocabulary."""
+    key = F.col("_order")
+    per_tier = docs.groupBy("ipp", "tier").agg(*_tier_aggregates(key)).select("ipp", "tier", *_tier_values())
+    hist = (
+        docs.where(F.col("histology_type").isNotNull())
+        .groupBy("ipp", "tier", "histology_type")
+        .agg(F.min(key).alias("first"))
+        .groupBy("ipp", "tier")
+        .agg(F.array_sort(F.collect_list(F.struct(F.col("first"), F.col("histology_type")))).alias("vals"))
+        .select("ipp", "tier", histology_fold(F.col("vals")[0]["histology_type"], F.try_element_at("vals", F.lit(2))["histology_type"]).alias("histology_type"))
+    )
+    return per_tier.join(hist, ["ipp", "tier"], "left")
+
+
+def merge_biomarkers(records: DataFrame) -> DataFrame:
+    """The plain per-patient fold of per-document biomarker records (``ipp``, ``_order``
+    and the biomarker fields), with no tiers, date window or status reconciliation."""
+    folded = fold_per_tier(records.withColumn("tier", F.lit(1)))
+    return folded.select("ipp", *BIOMARKER_FIELDS)
+
+
 def consolidate_biomarkers(eligible: DataFrame) -> DataFrame:
     """One biomarker record per patient from eligible documents.
 
@@ -289,17 +314,7 @@ def consolidate_biomarkers(eligible: DataFrame) -> DataFrame:
         any_value = any_value | F.col(f).isNotNull()
     docs = eligible.where(any_value)
     key = F.col("_order")
-    per_tier = docs.groupBy("ipp", "tier").agg(*_tier_aggregates(key)).select("ipp", "tier", *_tier_values())
-    # Histology: distinct values per tier with their first position (a bounded set).
-    hist = (
-        docs.where(F.col("histology_type").isNotNull())
-        .groupBy("ipp", "tier", "histology_type")
-        .agg(F.min(key).alias("first"))
-        .groupBy("ipp", "tier")
-        .agg(F.array_sort(F.collect_list(F.struct(F.col("first"), F.col("histology_type")))).alias("vals"))
-        .select("ipp", "tier", histology_fold(F.col("vals")[0]["histology_type"], F.try_element_at("vals", F.lit(2))["histology_type"]).alias("histology_type"))
-    )
-    tiers = per_tier.join(hist, ["ipp", "tier"], "left")
+    tiers = fold_per_tier(docs)
     # Tier 2 fills only fields that tier 1 left empty.
     wide = tiers.groupBy("ipp").agg(
         *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), -F.col("tier"))).alias(f) for f in BIOMARKER_FIELDS]

@@ -36,3 +36,30 @@ def numbered(df: DataFrame, order: list[Column], name: str = "row_no", partition
     """A global 1..n numbering in ``order`` without gathering the rows in one task."""
     keyed = df.withColumn("_all", F.lit(0))
     return ranked(keyed, ["_all"], order, name, partitions).drop("_all")
+
+
+def running_sums(df: DataFrame, order: str, columns: dict[str, str], partitions: int | None = None) -> DataFrame:
+    """``df`` with running sums over all rows in ``order`` (a unique column), as
+    ``{output: input}``, without gathering the rows in one task.
+
+    Rows are range-partitioned on ``order`` and the partition id is fixed by a reliable
+    checkpoint, so a retry cannot move a row.  Each partition's totals (one row per
+    partition, a table bounded by the partition count) give its offset, and each
+    partition adds its own running sums to that offset."""
+    from oncostage.session import work_dir
+
+    spark = df.sparkSession
+    work_dir(spark)
+    n = partitions or spark.sparkContext.defaultParallelism
+    sliced = df.repartitionByRange(n, F.col(order)).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    totals = sliced.groupBy("_pid").agg(*[F.sum(src).alias(f"_t_{out}") for out, src in columns.items()])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_pid", *[F.coalesce(F.sum(f"_t_{out}").over(before), F.lit(0)).alias(f"_o_{out}") for out in columns]
+    )
+    within = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = sliced.join(F.broadcast(offsets), "_pid", "inner")
+    return joined.select(
+        *df.columns,
+        *[(F.sum(src).over(within) + F.col(f"_o_{out}")).cast("long").alias(out) for out, src in columns.items()],
+    )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from oncostage.functions import tnm
 from oncostage.operators.documents import calendar_date
+from oncostage.operators.ordering import running_sums
 
 UNDATED = "99999999"
 POSITIVE_N = ("n1", "n1a", "n1b", "n2", "n2a", "n2b", "n3", "n3a", "n3b", "n3c")
@@ -382,7 +383,6 @@ def select_patients(docs: DataFrame, strategy: str = "baseline") -> DataFrame:
 def patient_document_stats(docs: DataFrame) -> DataFrame:
     """Per patient: documents seen, with an untreated stage, with a TNM match, total
     matches; and running totals over patients in id order."""
-    from pyspark.sql import Window
 
     matches = F.when(F.size("all_tnm_matches") > 0, F.size(F.filter("all_tnm_matches", lambda x: F.trim(x) != ""))).when(
         F.col("tnm_raw").isNotNull(), 1
@@ -394,10 +394,7 @@ def patient_document_stats(docs: DataFrame) -> DataFrame:
         F.count_if(matches > 0).cast("int").alias("documents_with_match"),
         F.sum(matches).cast("int").alias("total_matches"),
     )
-    # Running totals over the per-patient table (one row per patient).
-    w = Window.orderBy("ipp").rowsBetween(Window.unboundedPreceding, 0)
-    return per.select(
-        "*",
-        F.sum("documents_with_match").over(w).cast("long").alias("running_documents_with_match"),
-        F.sum("total_matches").over(w).cast("long").alias("running_total_matches"),
+    # Running totals over the per-patient table (one row per patient), in ipp order.
+    return running_sums(
+        per, "ipp", {"running_documents_with_match": "documents_with_match", "running_total_matches": "total_matches"}
     )

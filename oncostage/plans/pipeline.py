@@ -181,7 +181,7 @@ def gated_patient_results(facts: DataFrame, docs: DataFrame, gate: DataFrame, st
 def restage_patients(spark: SparkSession, data_dir: str, docs: DataFrame, as_of: str | None = None) -> DataFrame:
     """Patient stage rows (42 result columns plus the diagnosis fields) for the patients
     of ``docs``, which must hold all of their documents; C50/D05 cohort since 2020."""
-    from oncostage.functions.labels import table_stage
+    from oncostage.functions.labels import parse_date, table_stage
     from oncostage.operators.cohort import DEFAULT_AS_OF
 
     as_of = as_of or DEFAULT_AS_OF
@@ -190,4 +190,6 @@ def restage_patients(spark: SparkSession, data_dir: str, docs: DataFrame, as_of:
     facts = document_facts_stored(staged_docs)
     results = patient_results(facts, staged_docs, "baseline", as_of)
     diag = cohort.select("ipp", "organe", "code_cim", "date_diag_tkc", "date_diag_dcc")
-    return results.withColumn("stage", table_stage(F.col("stage"))).join(diag, "ipp", "inner")
+    # Typed as the loader types extraction results: stage label, document date key as a date.
+    typed = results.withColumn("stage", table_stage(F.col("stage"))).withColumn("document_date", parse_date(F.col("document_date")))
+    return typed.join(diag, "ipp", "inner")

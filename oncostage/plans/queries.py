@@ -584,7 +584,16 @@ def select_latest_or_highest(spark: SparkSession, data_dir: str, strategy: str =
 
 
 def merge_biomarkers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.patient_biomarkers(_docs_c50(spark, data_dir))
+    """Every readable document's biomarkers folded per patient in timeline order (no
+    cohort, date window or kind tiers)."""
+    docs = pipeline.stored_corpus(spark, data_dir).where((F.col("status") == "ok") & F.col("ipp").isNotNull())
+    records = docs.select(
+        "ipp",
+        F.struct(F.coalesce(F.col("date_key"), F.lit(patient_ops.UNDATED)), F.col("sidecar_path")).alias("_order"),
+        F.col("text"),
+    )
+    per_doc = pipeline.stored(bio_ops.document_biomarkers(records).drop("text"), "merge_biomarker_records")
+    return bio_ops.merge_biomarkers(per_doc)
 
 
 def consolidate_biomarkers(spark: SparkSession, data_dir: str) -> DataFrame:
