@@ -39,7 +39,7 @@ def batch_documents(sidecars: DataFrame, pages: DataFrame) -> DataFrame:
     idx = doc_ops.indexed_sidecars(sidecars)
     pdfs = idx.select("pdf_path").where(F.col("pdf_path").isNotNull())
     text = extract_document_text(pages.join(pdfs, "pdf_path", "left_semi"))
-    return doc_ops.document_corpus(idx, text).select(*doc_ops.CORPUS_COLUMNS)
+    return doc_ops.document_corpus(idx, text)
 
 
 def sidecar_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -98,12 +98,15 @@ def committed_batches(spark: SparkSession, output: str) -> dict[int, str]:
     return out
 
 
-def read_document_table(spark: SparkSession, output: str) -> DataFrame:
-    """The ingested document table: one committed attempt of every batch."""
+def read_document_table(spark: SparkSession, output: str, with_readable_text: bool = False) -> DataFrame:
+    """The ingested document table: one committed attempt of every batch.  The stored
+    batches also keep ``readable_text`` (the text of excluded but readable files), which
+    the restaging job needs; it is not part of the document table's columns."""
     folders = [os.path.join(output, f) for f in committed_batches(spark, output).values()]
+    columns = doc_ops.CORPUS_COLUMNS + (["readable_text"] if with_readable_text else [])
     if not folders:
-        return spark.createDataFrame([], doc_ops.corpus_schema())
-    return spark.read.parquet(*folders).select(*doc_ops.CORPUS_COLUMNS)
+        return spark.createDataFrame([], doc_ops.corpus_schema() + (", readable_text string" if with_readable_text else ""))
+    return spark.read.parquet(*folders).select(*columns)
 
 
 def touched_patients(batch: DataFrame) -> DataFrame:
@@ -138,7 +141,7 @@ def start_patient_stage_refresh(
             entry.coalesce(1).write.mode("append").json(os.path.join(output, "_batches"))
             committed = committed_batches(spark, output)
         touched = touched_patients(spark.read.parquet(os.path.join(output, committed[batch_id])))
-        every = read_document_table(spark, output).join(touched, "ipp", "left_semi")
+        every = read_document_table(spark, output, with_readable_text=True).join(touched, "ipp", "left_semi")
         publish(batch_id, touched, pipeline.restage_patients(spark, data_dir, every))
 
     writer = sidecar_stream(spark, data_dir, files_per_batch).writeStream.foreachBatch(refresh)
