@@ -187,7 +187,7 @@ def rung_aggregates(keyed: DataFrame) -> DataFrame:
     m_norm = tnm.component(c("m"), "m")
     n_norm = tnm.component(c("n"), "n")
     # Breast hits: staged rows, or pTNM/clinical/unknown rows whose T and N are not
-    # unknown; a missing T or N counts as written, as the reference's null sentinel did.
+    # unknown; a missing T or N is not an unknown value, so it does not block the row.
     t_ok = c("t").isNull() | ~tnm.component(c("t"), "t").isin("", "tx")
     n_ok = c("n").isNull() | ~n_norm.isin("", "nx")
     hit = (c("status") != "decode_error") & (
