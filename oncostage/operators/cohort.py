@@ -234,3 +234,23 @@ SELECT diagnostic_id, ipp, CAST(sample_ts AS DATE) AS date_prelevement, code_cim
 FROM ranked
 WHERE rn = 1
 """
+
+
+# Diagnosis rows kept by :func:`filter_diagnoses` with its defaults (C50, sampled from
+# 2015), in plain SQL (DuckDB dialect) over a view named ``diagnoses``.
+FILTER_DIAGNOSES_SQL = r"""
+SELECT * FROM (
+    SELECT
+        diagnostic_id,
+        nullif(regexp_replace(ipp_ocr, '^\s+|\s+$', '', 'g'), '') AS ipp,
+        CAST(date_prelevement AS DATE) AS date_prelevement,
+        nullif(regexp_replace(code_cim, '^\s+|\s+$', '', 'g'), '') AS code_cim,
+        libelle_cim, code_morphologique, tnm_code, cancer_type, cancer_site,
+        CAST(stage_date AS DATE) AS stage_date,
+        date_diagnostic_created_at
+    FROM diagnoses
+) AS scanned
+WHERE ipp IS NOT NULL
+  AND upper(substr(code_cim, 1, 3)) = 'C50'
+  AND date_prelevement >= DATE '2015-01-01'
+"""

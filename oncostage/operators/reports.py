@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oncostage.operators.cohort import FIRST_DIAGNOSIS_SQL
 from oncostage.functions.labels import COUNT_STAGES, count_stage, is_lobular, table_stage
 from oncostage.functions.text import strip_ws
 
@@ -114,3 +115,36 @@ def lobular_counts_from_results(spark: SparkSession, results: DataFrame, cohort:
     joined = lob.join(c, "ipp", "inner")
     sparse = count_levels(joined, count_stage(F.col("stage"))).drop("level")
     return densify_counts(spark, sparse, as_of)
+
+
+# The stored-table count report (:func:`lobular_counts_from_table`, run year 2026) in plain
+# SQL (DuckDB dialect) over views named ``diagnoses`` and ``patient_stage_current``.
+LOBULAR_COUNTS_FROM_TABLE_SQL = (
+    "WITH first AS ("
+    + FIRST_DIAGNOSIS_SQL
+    + r"""),
+lobular AS (
+    SELECT p.ipp, year(f.date_prelevement) AS annee,
+           coalesce(nullif(regexp_replace(p.stage, '^\s+|\s+$', '', 'g'), ''), 'UNKNOWN') AS stage
+    FROM patient_stage_current AS p
+    JOIN first AS f ON p.ipp = f.ipp
+    WHERE upper(p.histology_type) LIKE '%LOBULAR%'
+),
+counts AS (
+    SELECT annee, stage, count(DISTINCT ipp) AS n FROM lobular WHERE stage <> 'ALL' GROUP BY annee, stage
+    UNION ALL
+    SELECT annee, 'ALL' AS stage, count(DISTINCT ipp) AS n FROM lobular GROUP BY annee
+),
+grid AS (
+    SELECT y.range AS annee, l.stage
+    FROM range(2015, 2027) AS y,
+         (SELECT unnest(['ALL', 'Stage 0', 'Stage I', 'Stage IA', 'Stage IB', 'Stage IC', 'Stage II',
+                         'Stage IIA', 'Stage IIB', 'Stage IIC', 'Stage III', 'Stage IIIA', 'Stage IIIB',
+                         'Stage IIIC', 'Stage IV', 'UNKNOWN']) AS stage) AS l
+)
+SELECT CAST(g.annee AS INTEGER) AS annee, g.stage, CAST(coalesce(c.n, 0) AS INTEGER) AS cancer_lobulaire_count
+FROM grid AS g
+LEFT JOIN counts AS c ON c.annee = g.annee AND c.stage = g.stage
+ORDER BY annee, stage
+"""
+)

@@ -30,3 +30,30 @@ def test_first_diagnosis_matches_sql(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     key = lambda r: tuple((x is None, str(x)) for x in r)
     assert sorted(_spark(q.first_diagnosis(spark, data_dir)), key=key) == sorted(_duck(data_dir, FIRST_DIAGNOSIS_SQL), key=key)
+
+
+def _duck_tables(data_dir, sql, tables):
+    con = duckdb.connect()
+    for t in tables:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t + '.parquet')}')")
+    return con.execute(sql).fetchall()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_filter_diagnoses_matches_sql(spark, data_root, folder):
+    from oncostage.operators.cohort import FILTER_DIAGNOSES_SQL
+
+    data_dir = os.path.join(data_root, folder)
+    key = lambda r: tuple((x is None, str(x)) for x in r)
+    got = sorted(_spark(q.filter_diagnoses(spark, data_dir)), key=key)
+    assert got == sorted(_duck_tables(data_dir, FILTER_DIAGNOSES_SQL, ["diagnoses"]), key=key)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lobular_counts_from_table_matches_sql(spark, data_root, folder):
+    from oncostage.operators.reports import LOBULAR_COUNTS_FROM_TABLE_SQL
+
+    data_dir = os.path.join(data_root, folder)
+    got = sorted(tuple(r) for r in q.lobular_counts_from_table(spark, data_dir).collect())
+    want = sorted(_duck_tables(data_dir, LOBULAR_COUNTS_FROM_TABLE_SQL, ["diagnoses", "patient_stage_current"]))
+    assert got == want
