@@ -105,17 +105,25 @@ def densify_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_O
     return reports.densify_counts(spark, annual_stage_counts(spark, data_dir), as_of)
 
 
-def lobular_counts_from_table(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+COUNT_TABLE = "registry.lobular_counts"
+PATIENT_TABLE = "registry.patient_stage"
+
+
+def _table_counts(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
     return reports.lobular_counts_from_table(spark, _patients(spark, data_dir), inputs.cohort_c50(spark, data_dir), as_of)
 
 
-COUNT_TABLE = "registry.lobular_counts"
-PATIENT_TABLE = "registry.patient_stage"
+def lobular_counts_from_table(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, table: str = COUNT_TABLE) -> DataFrame:
+    """The count report from the stored patient table, replacing the count table."""
+    counts = _table_counts(spark, data_dir, as_of)
+    schema, name = table.split(".", 1)
+    existing = loading.catalogued_columns(inputs.table(spark, data_dir, "target_columns"), schema, name)
+    return loading.replace_counts(default_store(spark), counts, table + "_from_table", existing)
 
 
 def replace_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, table: str = COUNT_TABLE) -> DataFrame:
     """Publish the stored-table count grid as the whole count table."""
-    counts = lobular_counts_from_table(spark, data_dir, as_of)
+    counts = _table_counts(spark, data_dir, as_of)
     schema, name = table.split(".", 1)
     existing = loading.catalogued_columns(inputs.table(spark, data_dir, "target_columns"), schema, name)
     return loading.replace_counts(default_store(spark), counts, table, existing)
