@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncostage.llm import byte_bpe, quality, token_counts
+from oncostage.llm import byte_bpe, line_dedup, nearest, phrase_dedup, quality, token_counts, url_filter
 from oncostage.llm.texts import read_table
 
 
@@ -52,3 +52,35 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+#: What the crawl rules of the corpus allow and block, by host and beginning of the path.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each web page's address is allowed, by rule or by the templates of its host."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document, without the runs of lines that an earlier document has."""
+    return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    return nearest.nearest_vectors(read_table(spark, data_dir, "embeddings"), "vec_id % 100 = 0")
+
+
+def documents_without_repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document stand in 13-word sequences of earlier documents, and a
+    digest of the words that remain."""
+    kept = phrase_dedup.remove_repeated_phrases(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
