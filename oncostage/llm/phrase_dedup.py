@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from oncostage.llm.texts import WordHasher, run_hashes, run_starts, stored
+from oncostage.llm.texts import WordHasher, run_hashes, run_starts, shard_routes, stored
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
@@ -144,17 +144,7 @@ def remove_repeated_phrases(documents: DataFrame) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("place"), F.xxhash64("text").alias("text_key"),
     )
     anchors = stored(keyed.select("place", F.explode(document_anchors("text")).alias("anchor")))
-    recurring = stored(
-        anchors.groupBy("anchor")
-        .agg(F.min("place").alias("family"), F.max("place").alias("last"), F.count("*").alias("n"))
-        .where("family < last").drop("last")
-    )
-    total = recurring.agg(F.sum("n")).first()[0] or 0
-    # A large family of passages is dealt out by anchor, which keeps equal windows together.
-    families = recurring.groupBy("family").agg(F.ceil(F.sum("n") / SHARD_ANCHORS).alias("parts"))
-    part = F.pmod("anchor", F.col("parts"))
-    shard = F.pmod(F.xxhash64("family", part), F.lit(total // SHARD_ANCHORS + 1)).alias("shard")
-    routes = recurring.join(families, "family").select("anchor", shard)
+    routes = shard_routes(anchors, "anchor", SHARD_ANCHORS)
     wanted = anchors.join(routes, "anchor").groupBy("place").agg(F.collect_set(F.struct("anchor", "shard")).alias("pairs"))
 
     passages = stored(

@@ -9,7 +9,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncostage.llm import byte_bpe, line_dedup, nearest, phrase_dedup, quality, token_counts, url_filter
+from oncostage.llm import byte_bpe, decontamination, jaccard_join, line_dedup, nearest, phrase_dedup
+from oncostage.llm import quality, secrets, token_counts, url_filter
 from oncostage.llm.texts import read_table
 
 
@@ -84,3 +85,18 @@ def documents_without_repeated_phrases(spark: SparkSession, data_dir: str) -> Da
     digest of the words that remain."""
     kept = phrase_dedup.remove_repeated_phrases(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-identical texts that every document belongs to."""
+    return jaccard_join.link_documents(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that stand in training documents."""
+    return decontamination.find_leaks(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where credentials stand in documents."""
+    return secrets.scan_secrets(read_table(spark, data_dir, "documents"))

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oncostage.session import work_dir
 
@@ -107,3 +108,21 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     for i in range(length):
         total = total * _FACTOR + words[i : i + count]
     return _mixed(total)
+
+
+def shard_routes(entries: DataFrame, key: str, shard_rows: int) -> DataFrame:
+    """``key, shard`` for each key that several places have.
+
+    ``entries`` has a row ``place, key`` for each different key of a place.  Keys go to the
+    shard of the first place that has them, so most keys of a passage stay together; shards
+    take about ``shard_rows`` entries, and larger families are dealt out by key."""
+    recurring = stored(
+        entries.groupBy(key)
+        .agg(F.min("place").alias("family"), F.max("place").alias("last"), F.count("*").alias("n"))
+        .where("family < last").drop("last")
+    )
+    total = recurring.agg(F.sum("n")).first()[0] or 0
+    families = recurring.groupBy("family").agg(F.ceil(F.sum("n") / shard_rows).alias("parts"))
+    part = F.pmod(key, F.col("parts"))
+    shard = F.pmod(F.xxhash64("family", part), F.lit(total // shard_rows + 1)).alias("shard")
+    return recurring.join(families, "family").select(key, shard)
