@@ -122,7 +122,7 @@ def assert_target_conforms(spark: SparkSession, catalogue: DataFrame, schema: st
     target = catalogue.where((F.col("table_schema") == schema) & (F.col("table_name") == table))
     if target.where(F.col("column_name") == "ipp").limit(1).count() == 0:
         raise ContractViolation(f"{schema}.{table} is not catalogued with an ipp column")
-    problems = check_table_contract(spark, target).limit(20).collect()
+    problems = check_table_contract(spark, target).collect()
     if problems:
         detail = ", ".join(f"{p.column_name} ({p.problem})" for p in problems)
         raise ContractViolation(f"{schema}.{table} does not match the patient stage contract: {detail}")

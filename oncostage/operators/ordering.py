@@ -4,7 +4,9 @@
 task.  Here the rows are range-partitioned on (key, order) instead, so a very frequent
 key spreads over many tasks; each task numbers its rows locally, and a small table of
 per-(task, key) counts gives each slice its offset.  The order must be a total order
-(end it with a unique column) so that the numbering is deterministic under retries.
+(end it with a unique column) so that the numbering is deterministic under retries.  The
+slices are checkpointed first: range bounds come from a sample, so a second evaluation
+could cut the rows elsewhere than the offsets assume.
 """
 
 from __future__ import annotations
@@ -12,9 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oncostage.session import work_dir
+
 
 def ranked(df: DataFrame, keys: list[str], order: list[Column], name: str = "seq", partitions: int | None = None) -> DataFrame:
     """``df`` with ``name`` = 1, 2, ... within each key group in ``order``."""
+    work_dir(df.sparkSession)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     sort_cols = [F.col(k).asc_nulls_first() for k in keys] + order
     sliced = (
@@ -22,6 +27,7 @@ def ranked(df: DataFrame, keys: list[str], order: list[Column], name: str = "seq
         .sortWithinPartitions(*sort_cols)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id())
+        .checkpoint()
     )
     # Per slice: first local id and row count; a slice is one key inside one task.
     slices = sliced.groupBy("_pid", *keys).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_rows"))
@@ -46,8 +52,6 @@ def running_sums(df: DataFrame, order: str, columns: dict[str, str], partitions:
     checkpoint, so a retry cannot move a row.  Each partition's totals (one row per
     partition, a table bounded by the partition count) give its offset, and each
     partition adds its own running sums to that offset."""
-    from oncostage.session import work_dir
-
     spark = df.sparkSession
     work_dir(spark)
     n = partitions or spark.sparkContext.defaultParallelism

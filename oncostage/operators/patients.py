@@ -174,7 +174,7 @@ def blank(row: Column, reason: str, status: str = "no_pre_treatment_stage_found"
     )
 
 
-POST_ONLY_REASON = "Only post-treatment stages were found for this IPP"
+POST_ONLY_REASON = "post_treatment_stages_only"
 
 
 def rung_aggregates(keyed: DataFrame) -> DataFrame:
@@ -268,7 +268,8 @@ def _restage_breast(row: Column, m: Column) -> Column:
 
 
 def _keep_m_or(row: Column, forced: str) -> Column:
-    m = F.when(tnm.component(row["m"], "m").isin("", "mx"), F.lit(forced)).otherwise(row["m"])
+    """An explicit MX becomes ``forced``; an M that was not read stays null."""
+    m = F.when(tnm.component(row["m"], "m") == "mx", F.lit(forced)).otherwise(row["m"])
     return _restage_breast(row, m)
 
 

@@ -30,21 +30,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+ROW_GROUP_BYTES = 4 << 20
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 
-    A small table comes back as a few files of one row group each, and a file scan splits
-    only at row groups, so the text rules downstream would run in a handful of tasks.
-    When the table has fewer files than the cluster has cores, it is spread round-robin
-    over the cores (a shuffle of a small table); a large table is read as it is."""
+    A file scan splits only at row groups, and the text rules downstream are slow for
+    their bytes, so row groups are small enough to spread over many tasks."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
-    back = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if len(back.inputFiles()) < cores:
-        return back.repartition(cores)
-    return back
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    return spark.read.parquet(path)
 
 
 def stored_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

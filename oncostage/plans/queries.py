@@ -24,7 +24,7 @@ from oncostage.plans import inputs, pipeline
 from oncostage.sources import results_csv
 from oncostage.sources.pdf_text import normalized_pages
 from oncostage.sources.sidecars import scan_sidecars as scan_sidecar_files
-from oncostage.sources.store import default_store
+from oncostage.sources.store import table_store
 from oncostage.session import work_dir
 
 DEFAULT_AS_OF = cohort_ops.DEFAULT_AS_OF
@@ -113,20 +113,20 @@ def _table_counts(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
     return reports.lobular_counts_from_table(spark, _patients(spark, data_dir), inputs.cohort_c50(spark, data_dir), as_of)
 
 
-def lobular_counts_from_table(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, table: str = COUNT_TABLE) -> DataFrame:
+def lobular_counts_from_table(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, table: str = COUNT_TABLE, tables: str | None = None) -> DataFrame:
     """The count report from the stored patient table, replacing the count table."""
     counts = _table_counts(spark, data_dir, as_of)
     schema, name = table.split(".", 1)
     existing = loading.catalogued_columns(inputs.table(spark, data_dir, "target_columns"), schema, name)
-    return loading.replace_counts(default_store(spark), counts, table + "_from_table", existing)
+    return loading.replace_counts(table_store(spark, tables), counts, table, existing)
 
 
-def replace_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, table: str = COUNT_TABLE) -> DataFrame:
+def replace_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, table: str = COUNT_TABLE, tables: str | None = None) -> DataFrame:
     """Publish the stored-table count grid as the whole count table."""
     counts = _table_counts(spark, data_dir, as_of)
     schema, name = table.split(".", 1)
     existing = loading.catalogued_columns(inputs.table(spark, data_dir, "target_columns"), schema, name)
-    return loading.replace_counts(default_store(spark), counts, table, existing)
+    return loading.replace_counts(table_store(spark, tables), counts, table, existing)
 
 
 def rank_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,14 +230,21 @@ def write_results_csv(spark: SparkSession, data_dir: str, path: str | None = Non
     return results_csv.results_csv_records(source)
 
 
-def upsert_patient_stage(spark: SparkSession, data_dir: str, table: str = PATIENT_TABLE) -> DataFrame:
+def _published_patients(spark: SparkSession, data_dir: str, table: str, tables: str | None) -> DataFrame:
+    """The patient table as last published under ``tables``; the given table where none is."""
+    if tables and table_store(spark, tables).exists(table):
+        return table_store(spark, tables).read(table)
+    return _patients(spark, data_dir)
+
+
+def upsert_patient_stage(spark: SparkSession, data_dir: str, table: str = PATIENT_TABLE, tables: str | None = None) -> DataFrame:
     """Upsert the last result of each patient into the stored table, as a new snapshot."""
-    state = loading.upsert(_patients(spark, data_dir), keep_last_per_patient(spark, data_dir))
-    return loading.publish_patient_stage(default_store(spark), state, table + "_upsert")
+    state = loading.upsert(_published_patients(spark, data_dir, table, tables), keep_last_per_patient(spark, data_dir))
+    return loading.publish_patient_stage(table_store(spark, tables), state, table)
 
 
 def load_patient_stage_from_csv(
-    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, table: str = PATIENT_TABLE
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, table: str = PATIENT_TABLE, tables: str | None = None
 ) -> DataFrame:
     """Type result CSV files, attach each patient's first C50/D05 diagnosis since 2020,
     keep one row per patient, check the target's columns, and upsert by ipp."""
@@ -249,19 +256,19 @@ def load_patient_stage_from_csv(
         "ipp", "organe", "code_cim", "date_diag_tkc", "date_diag_dcc"
     )
     loaded = last.drop("last_update").join(cohort, "ipp", "inner").withColumn(
-        "last_update", F.lit(f"{as_of} 00:00:00").cast("timestamp_ntz")
+        "last_update", F.current_timestamp().cast("timestamp_ntz")
     )
-    state = loading.upsert(_patients(spark, data_dir), loaded)
-    return loading.publish_patient_stage(default_store(spark), state, table)
+    state = loading.upsert(_published_patients(spark, data_dir, table, tables), loaded)
+    return loading.publish_patient_stage(table_store(spark, tables), state, table)
 
 
-def lobular_counts_from_csv(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, table: str = COUNT_TABLE) -> DataFrame:
+def lobular_counts_from_csv(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, table: str = COUNT_TABLE, tables: str | None = None) -> DataFrame:
     """Dense counts from result CSV files, replacing the count table."""
     results = read_results_csv(spark, data_dir)
     counts = reports.lobular_counts_from_results(spark, results, inputs.cohort_c50(spark, data_dir), as_of)
     schema, name = table.split(".", 1)
     existing = loading.catalogued_columns(inputs.table(spark, data_dir, "target_columns"), schema, name)
-    return loading.replace_counts(default_store(spark), counts, table + "_from_csv", existing)
+    return loading.replace_counts(table_store(spark, tables), counts, table, existing)
 
 
 def check_table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -624,7 +631,7 @@ def patient_results_highest(spark: SparkSession, data_dir: str, as_of: str = DEF
 # End-to-end jobs -------------------------------------------------------------------------------
 
 
-def lobular_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, table: str = COUNT_TABLE) -> DataFrame:
+def lobular_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, table: str = COUNT_TABLE, tables: str | None = None) -> DataFrame:
     """The registry count report from the documents themselves.
 
     C50 cohort from 2015 -> its documents (stored once) -> patients with a lobular
@@ -640,10 +647,10 @@ def lobular_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_O
     counts = reports.lobular_counts_from_results(spark, results, cohort, as_of)
     schema, name = table.split(".", 1)
     existing = loading.catalogued_columns(inputs.table(spark, data_dir, "target_columns"), schema, name)
-    return loading.replace_counts(default_store(spark), counts, table, existing)
+    return loading.replace_counts(table_store(spark, tables), counts, table, existing)
 
 
-def patient_stage_table(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, table: str = PATIENT_TABLE) -> DataFrame:
+def patient_stage_table(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, table: str = PATIENT_TABLE, tables: str | None = None) -> DataFrame:
     """The patient stage table from the documents themselves.
 
     C50/D05 cohort sampled from 2020 to ``as_of`` -> its documents -> staging, baseline
@@ -655,8 +662,8 @@ def patient_stage_table(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
     loading.assert_target_conforms(spark, catalogue, schema, name)
     cohort = inputs.cohort_breast(spark, data_dir, as_of)
     loaded = pipeline.restage_patients(spark, data_dir, pipeline.cohort_corpus(spark, data_dir, cohort), as_of)
-    state = loading.upsert(_patients(spark, data_dir), loaded)
-    return loading.publish_patient_stage(default_store(spark), state, table + "_from_documents")
+    state = loading.upsert(_published_patients(spark, data_dir, table, tables), loaded)
+    return loading.publish_patient_stage(table_store(spark, tables), state, table)
 
 
 # Streaming jobs --------------------------------------------------------------------------------
@@ -683,22 +690,22 @@ def stream_patient_stage_refresh(
     checkpoint: str | None = None,
     table: str = PATIENT_TABLE,
     files_per_batch: int | None = None,
+    tables: str | None = None,
 ) -> DataFrame:
     """Restage only the patients touched by newly arrived sidecars and upsert their rows
     into the stored patient stage table; returns the table after the run.  The table
     starts from the current patient table; each batch's upsert is one new snapshot."""
     from oncostage.streaming import ingest
 
-    store = default_store(spark)
-    target = table + "_stream"
+    store = table_store(spark, tables or _run_dir(spark, "restage_tables"))
     output = output or _run_dir(spark, "restage_documents")
     checkpoint = checkpoint or _run_dir(spark, "restage_checkpoint")
-    if not store.exists(target):
-        loading.publish_patient_stage(store, loading.align_patient_stage(_patients(spark, data_dir)), target)
+    if not store.exists(table):
+        loading.publish_patient_stage(store, loading.align_patient_stage(_patients(spark, data_dir)), table)
 
     def publish(batch_id: int, touched: DataFrame, rows: DataFrame) -> None:
-        current = store.read(target)
-        loading.publish_patient_stage(store, loading.upsert(current, rows), target)
+        current = store.read(table)
+        loading.publish_patient_stage(store, loading.upsert(current, rows), table)
 
     ingest.start_patient_stage_refresh(spark, data_dir, output, checkpoint, publish, files_per_batch).awaitTermination()
-    return loading.enforce_schema(store.read(target), loading.PATIENT_STAGE)
+    return loading.enforce_schema(store.read(table), loading.PATIENT_STAGE)

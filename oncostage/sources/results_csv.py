@@ -15,9 +15,10 @@ from oncostage.schemas import RESULT_COLUMNS
 
 # A record: quoted sections (which may hold line breaks) or other characters, up to a
 # line break outside quotes.  A doubled quote is two adjacent quoted sections.
-RECORD_PATTERN = r'(?:"[^"]*"|[^"\r\n])+'
+# Possessive runs, so that matching needs no stack that grows with the record.
+RECORD_PATTERN = r'(?:"[^"]*+"|[^"\r\n]++)++'
 # A field after its leading comma: quoted (doubled quotes inside) or plain.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,"]*)'
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
 
 def _unquote(v: Column) -> Column:

@@ -54,7 +54,7 @@ FIELD_NAMES = [name for name, _ in SIDECAR_FIELDS]
 
 def _decoded_variants(content: Column) -> tuple[Column, Column, Column]:
     has_bom = F.substring(content, 1, 3) == F.lit(BOM)
-    body = F.when(has_bom, F.substring(content, 4, 1 << 30)).otherwise(content)
+    body = F.when(has_bom, F.substring(content, F.lit(4), F.length(content))).otherwise(content)
     as_text = body.cast("string")
     utf8 = F.when(F.is_valid_utf8(as_text), as_text)
     latin1 = F.decode(content, "ISO-8859-1")

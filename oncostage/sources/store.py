@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from oncostage.session import work_dir
+
 
 class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -67,10 +69,10 @@ class SnapshotStore:
         return name
 
 
-def default_store(spark: SparkSession) -> SnapshotStore:
-    from oncostage.session import work_dir
-
-    return SnapshotStore(spark, os.path.join(work_dir(spark), "tables"))
+def table_store(spark: SparkSession, root: str | None = None) -> SnapshotStore:
+    """Tables under ``root``, a shared folder that outlives the session.  Without one they lie
+    in the session's working folder and are gone for later sessions."""
+    return SnapshotStore(spark, root or os.path.join(work_dir(spark), "tables"))
 
 
 def enforce_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
