@@ -28,8 +28,12 @@ LINK_PERCENT = 85
 #: Shared shingles whose texts one shard takes.
 SHARD_SHINGLES = 50_000
 SMALL_REGION = 32
+#: Share of all hashes whose shingles are counted even where no link needs them, to see how much
+#: of a text stands nowhere else.
+COUNTED_SHARE = 0.18
 
 _LAST = (1 << 63) - 1
+_COUNTED_BELOW = int(COUNTED_SHARE * (1 << 64)) - (1 << 63)
 _HASHER = WordHasher()
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -138,18 +142,21 @@ def link_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
     hundredths link; ``component_id`` is the smallest id that links reach.  Texts without
     words link with nothing, not even each other.  A null id counts as the largest, and has a
     null component if it is alone.  Rows that repeat an id share its component."""
-    kind = StructType([StructField("n", LongType()), StructField("digest", BinaryType()), StructField("leading", ArrayType(LongType()))])
+    kind = StructType([StructField("n", LongType()), StructField("digest", BinaryType()), StructField("leading", ArrayType(LongType())), StructField("needed", LongType())])
 
     @F.arrow_udf(kind)
     def signature(texts: pa.Array) -> pa.Array:
         sets = [shingle_set(t.as_py(), shingle_words) for t in texts]
+        sizes = [leading_count(len(s), percent) for s in sets]
+        counted = [int(np.searchsorted(s, _COUNTED_BELOW)) for s in sets]
         return pa.StructArray.from_arrays(
             [
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.array([s[: leading_count(len(s), percent)] for s in sets], pa.list_(pa.int64())),
+                pa.array([s[: max(c, size)] for s, c, size in zip(sets, counted, sizes)], pa.list_(pa.int64())),
+                pa.array([c - size + 1 for c, size in zip(counted, sizes)], pa.int64()),
             ],
-            ["n", "digest", "leading"],
+            ["n", "digest", "leading", "needed"],
         )
 
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("place")
@@ -158,9 +165,13 @@ def link_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
     # Equal sets are one class; only its first document takes part in the join.
     classes = stored(worded.groupBy("digest").agg(F.min("place").alias("class")))
     first = worded.join(classes, "digest").where("place = class").dropDuplicates(["digest"])
-    entries = stored(first.select("place", "digest", F.explode("leading").alias("shingle")))
-    routes = entries.join(shard_routes(entries, "shingle", SHARD_SHINGLES), "shingle")
-    routes = routes.select("place", "shard").distinct()
+    entries = stored(first.select("place", F.explode("leading").alias("shingle")))
+    met = entries.join(shard_routes(entries, "shingle", SHARD_SHINGLES), "shingle").groupBy("place").agg(
+        F.collect_set("shard").alias("shards"), F.count_if(F.col("shingle") < _COUNTED_BELOW).alias("shared")
+    )
+    # A link leaves few shingles that stand nowhere else; texts with more have none.
+    routes = met.join(first.select("place", "needed"), "place").where("shared >= needed")
+    routes = routes.select("place", F.explode("shards").alias("shard"))
 
     def join_shard(texts: pd.DataFrame) -> pd.DataFrame:
         region = Region([shingle_set(t, shingle_words) for t in texts["text"]], percent)
@@ -169,8 +180,8 @@ def link_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
         roots = places[[region.root(i) for i in range(len(places))]]
         return pd.DataFrame({"a": places, "b": roots})[places != roots]
 
-    met = documents.select(place, "text").where(F.length("text") > 0).join(routes, "place")
-    links = met.groupBy("shard").applyInPandas(join_shard, "a long, b long")
+    texts = documents.select(place, "text").where(F.length("text") > 0).join(routes, "place")
+    links = texts.groupBy("shard").applyInPandas(join_shard, "a long, b long")
     # Documents of one class, and rows of one id, hang together as well.
     same = worded.join(classes, "digest").select(F.col("place").alias("a"), F.col("class").alias("b"))
     found = connected_components(links.unionByName(same))
