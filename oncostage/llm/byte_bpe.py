@@ -3,8 +3,8 @@
 A vocabulary of byte strings with merge ranks decides one token sequence for every text.
 Two facts turn it into a left-to-right machine: a sequence is the right one exactly when
 each two neighbours would stay apart if they were encoded alone, and hence every prefix of a
-text has one last token.  The transducer's state holds the tokens that may still grow; it
-emits a token as soon as all continuations agree on it, which takes a bounded lookahead.
+text has one last token.  The transducer's state holds the tokens that may still grow; its
+output is certain as soon as none can, which takes a bounded lookahead.
 States and transitions are worked out when a text first needs them and then looked up.
 """
 
@@ -30,13 +30,15 @@ from oncostage.llm.texts import cut_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Transitions and pieces that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
+TRIED_TOKENS = 8
+#: Bytes read before tokens are emitted within a piece.
+SETTLED_BYTES = 64
 
-#: A state: boundaries between tokens that matter still, in text order.  Each has the token
-#: that ends there, the position in the tuple of the boundary where that token began, and
-#: the bytes read since, or None if no token can go on from there.
-State = tuple[tuple[int, int, bytes | None], ...]
-START: State = ((-1, -1, b""),)
+#: A state: the boundaries from which a token may still grow, in text order, each with the token
+#: that ends there and the bytes read since.  The last one is the current position.
+State = tuple[tuple[int, bytes], ...]
+START: State = ((-1, b""),)
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -66,7 +68,7 @@ class Transducer:
     def forget(self) -> None:
         self.states: list[State] = [START]
         self.numbers: dict[State, int] = {START: 0}
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.moves: dict[int, tuple[int, int]] = {}
 
     def edge(self, token: bytes, side: int) -> list[tuple[bytes, int, int]]:
         """The symbols that stand at one end of ``token`` (side 0: its start, 1: its end)
@@ -104,67 +106,63 @@ class Transducer:
         return known
 
     def may_grow(self, last: int, partial: bytes) -> bool:
-        """Whether a longer token that begins with ``partial`` may follow the token ``last``."""
+        """Whether a longer token that begins with ``partial`` may follow the token ``last``.
+
+        Only the first few such tokens are tried; if there are more, the answer is yes, which
+        costs a state that holds more than it need but changes no result."""
         known = self.hopes.get((last, partial))
         if known is None:
-            at, known = bisect_right(self.sorted, partial), False
-            while not known and at < len(self.sorted) and self.sorted[at].startswith(partial):
-                known = self.stay_apart(last, self.ranks[self.sorted[at]])
-                at += 1
+            if len(self.hopes) > REMEMBERED:
+                self.hopes.clear()
+            first = bisect_right(self.sorted, partial)
+            longer = [t for t in self.sorted[first : first + TRIED_TOKENS] if t.startswith(partial)]
+            known = len(longer) == TRIED_TOKENS or any(self.stay_apart(last, self.ranks[t]) for t in longer)
             self.hopes[last, partial] = known
         return known
 
-    def advance(self, state: State, byte: bytes) -> tuple[State, tuple[int, ...]]:
-        """The state after one more byte, and the tokens that are certain now."""
+    def advance(self, state: State, byte: bytes) -> tuple[State, int]:
+        """The state after one more byte, and the last token of all that is read so far."""
         ended = None
-        grown: list[tuple[int, int, bytes | None]] = []
-        for at, (last, parent, partial) in enumerate(state):
-            longer = None if partial is None else partial + byte
-            if longer is not None and ended is None:
-                token = self.ranks.get(longer)
+        grown: list[tuple[int, bytes]] = []
+        for last, partial in state:
+            partial += byte
+            if ended is None:
+                token = self.ranks.get(partial)
                 if token is not None and self.stay_apart(last, token):
-                    ended = (token, at, b"")
-            grown.append((last, parent, longer if longer and self.may_grow(last, longer) else None))
+                    ended = token
+            if self.may_grow(last, partial):
+                grown.append((last, partial))
         if ended is None:
             raise ValueError("the vocabulary lacks a single byte")
-        grown.append(ended)
-        needed = set()
-        for at, (_, _, partial) in enumerate(grown):
-            while partial is not None and at >= 0 and at not in needed:
-                needed.add(at)
-                at = grown[at][1]
-        kept = sorted(needed)
-        emitted = []
-        while grown[kept[0]][2] is None and sum(grown[at][1] == kept[0] for at in kept) == 1:
-            emitted.append(grown[kept[1]][0])
-            del kept[0]
-        place = {at: i for i, at in enumerate(kept)}
-        return tuple((grown[at][0], place.get(grown[at][1], -1), grown[at][2]) for at in kept), tuple(emitted)
-
-    def finish(self, state: State) -> list[int]:
-        """Tokens still held back when the text ends."""
-        held, at = [], len(state) - 1
-        while state[at][1] >= 0:
-            held.append(state[at][0])
-            at = state[at][1]
-        return held[::-1]
+        return (*grown, (ended, b"")), ended
 
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:
+        """Tokens of a piece.  They are certain, and emitted, whenever no earlier boundary than
+        the current position can grow; the last tokens of the prefixes lead back to them."""
         if len(self.moves) > REMEMBERED:
             self.forget()
-        moves, number, out = self.moves, 0, []
+        moves, number, lasts, out = self.moves, 0, [], []
         for byte in piece:
             move = moves.get(number << 8 | byte)
             if move is None:
-                state, emitted = self.advance(self.states[number], bytes((byte,)))
+                state, token = self.advance(self.states[number], bytes((byte,)))
                 if state not in self.numbers:
                     self.numbers[state] = len(self.states)
                     self.states.append(state)
-                move = moves[number << 8 | byte] = (self.numbers[state], emitted)
-            number = move[0]
-            if move[1]:
-                out.extend(move[1])
-        return (*out, *self.finish(self.states[number]))
+                move = moves[number << 8 | byte] = (self.numbers[state], token)
+            number, token = move
+            lasts.append(token)
+            if len(lasts) >= SETTLED_BYTES and len(self.states[number]) == 1:
+                out += self.settle(lasts)
+                lasts.clear()
+        return (*out, *self.settle(lasts))
+
+    def settle(self, lasts: list[int]) -> list[int]:
+        found, at = [], len(lasts)
+        while at:
+            found.append(lasts[at - 1])
+            at -= len(self.tokens[lasts[at - 1]])
+        return found[::-1]
 
     def encode(self, text: str, pattern: regex.Pattern) -> Iterator[int]:
         known = self.known
