@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -135,6 +135,23 @@ class Region:
                 groups[np.isin(groups, groups[later[linked]])] = groups[at]
 
 
+def _main_shards(shards: Column, needed: Column) -> Column:
+    """Shards of a text without those that hold only a few of its shingles, such as a licence
+    line.  Two linked texts have at least ``needed`` counted shingles in common, by either's
+    number; as each leaves out less than half of its own, they still meet in one shard."""
+    start = F.struct(F.lit(0).cast("long").alias("left_out"), F.array().cast("array<long>").alias("kept"))
+
+    def step(state: Column, shard: Column) -> Column:
+        total = state["left_out"] + shard["shared"]
+        drop = (2 * total < needed) & (shard["further"] == 0)
+        return F.struct(
+            F.when(drop, total).otherwise(state["left_out"]).alias("left_out"),
+            F.when(drop, state["kept"]).otherwise(F.array_append(state["kept"], shard["shard"])).alias("kept"),
+        )
+
+    return F.aggregate(shards, start, step, lambda state: state["kept"])
+
+
 def link_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = LINK_PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``documents``.
 
@@ -166,12 +183,16 @@ def link_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
     classes = stored(worded.groupBy("digest").agg(F.min("place").alias("class")))
     first = worded.join(classes, "digest").where("place = class").dropDuplicates(["digest"])
     entries = stored(first.select("place", F.explode("leading").alias("shingle")))
-    met = entries.join(shard_routes(entries, "shingle", SHARD_SHINGLES), "shingle").groupBy("place").agg(
-        F.collect_set("shard").alias("shards"), F.count_if(F.col("shingle") < _COUNTED_BELOW).alias("shared")
+    counted = F.col("shingle") < _COUNTED_BELOW
+    met = (
+        entries.join(shard_routes(entries, "shingle", SHARD_SHINGLES), "shingle").groupBy("place", "shard")
+        .agg(F.count_if(counted).alias("shared"), F.count_if(~counted).alias("further"))
+        .groupBy("place")
+        .agg(F.sum("shared").alias("shared"), F.array_sort(F.collect_list(F.struct("shared", "further", "shard"))).alias("shards"))
     )
     # A link leaves few shingles that stand nowhere else; texts with more have none.
-    routes = met.join(first.select("place", "needed"), "place").where("shared >= needed")
-    routes = routes.select("place", F.explode("shards").alias("shard"))
+    able = met.join(first.select("place", "needed"), "place").where("shared >= needed")
+    routes = able.select("place", F.explode(_main_shards(F.col("shards"), F.col("needed"))).alias("shard"))
 
     def join_shard(texts: pd.DataFrame) -> pd.DataFrame:
         region = Region([shingle_set(t, shingle_words) for t in texts["text"]], percent)
