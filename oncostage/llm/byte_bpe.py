@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -20,8 +21,9 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from oncostage.llm.texts import cut_text
 
@@ -30,7 +32,7 @@ from oncostage.llm.texts import cut_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Transitions and pieces that a task remembers before it starts afresh.
-REMEMBERED = 250_000
+REMEMBERED = 200_000
 TRIED_TOKENS = 8
 #: Bytes read before tokens are emitted within a piece.
 SETTLED_BYTES = 64
@@ -193,60 +195,30 @@ def _transducer(content: bytes) -> Transducer:
     return Transducer(read_ranks(content))
 
 
-def _vocabulary(frame: DataFrame, path: str):
-    with open(path, "rb") as file:
-        return frame.sparkSession.sparkContext.broadcast(file.read())
-
-
-def _id_lists(ids: np.ndarray, ends: list[int]) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.array([0, *ends], np.int32)), pa.array(ids, pa.int32()))
-
-
-def encode(documents: DataFrame, vocabulary: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``doc_id, token_ids`` for every row of ``documents``.
+def encode_and_decode(documents: DataFrame, vocabulary: str, pattern: str = SPLIT_PATTERN, step: int = 1_000_000) -> DataFrame:
+    """``doc_id, token_ids, text`` for every row of ``documents``: the ids of its whole text, and
+    the text that they decode to, ``step`` ids at a time, which equals the input.
 
     ``vocabulary`` is the path of a file with one base64 token and its rank a line; the
     driver reads it (about a MB).  A null text counts as empty and gives an empty list.
     Strings of special tokens are ordinary text.  Repeated rows and null ids stay."""
-    content = _vocabulary(documents, vocabulary)
+    with open(vocabulary, "rb") as file:
+        content = documents.sparkSession.sparkContext.broadcast(file.read())
+    kind = StructType([StructField("token_ids", ArrayType(IntegerType())), StructField("text", StringType())])
 
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf(kind)
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer, split = _transducer(content.value), regex.compile(pattern)
+        tokens = [transducer.tokens.get(i, b"") for i in range(max(transducer.tokens) + 1)]
         for batch in batches:
-            ids, ends, total = [], [], 0
+            ids, ends, texts = array("i"), [0], []
             for text in batch:
-                found = np.fromiter(transducer.encode(text.as_py() or "", split), np.int32)
-                total += len(found)
-                ids.append(found)
-                ends.append(total)
-            yield _id_lists(np.concatenate(ids) if ids else np.zeros(0, np.int32), ends)
-
-    return documents.select("doc_id", token_ids("text").alias("token_ids"))
-
-
-def decoded_text(token_ids: str | Column, documents: DataFrame, vocabulary: str, step: int = 1_000_000) -> Column:
-    """Column with the text of a column of token ids, decoded ``step`` ids at a time."""
-    content = _vocabulary(documents, vocabulary)
-
-    @F.arrow_udf("string")
-    def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        by_rank = {rank: token for token, rank in read_ranks(content.value).items()}
-        tokens = [by_rank.get(i, b"") for i in range(max(by_rank) + 1)]
-        for batch in batches:
-            texts = []
-            for row in batch:
-                ids = row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else []
+                ids.extend(transducer.encode(text.as_py() or "", split))
                 stream = StreamDecoder(tokens)
-                parts = [stream.feed(ids[i : i + step]) for i in range(0, len(ids), step)]
+                parts = [stream.feed(ids[i : min(i + step, len(ids))]) for i in range(ends[-1], len(ids), step)]
                 texts.append("".join([*parts, stream.feed((), last=True)]))
-            yield pa.array(texts, pa.string())
-
-    return text(token_ids)
-
+                ends.append(len(ids))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+            yield pa.StructArray.from_arrays([lists, pa.array(texts, pa.string())], ["token_ids", "text"])
 
-def encode_and_decode(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """``doc_id, token_ids, text``: the ids of every text and the text they decode to, which
-    equals the input."""
-    encoded = encode(documents, vocabulary)
-    return encoded.withColumn("text", decoded_text("token_ids", documents, vocabulary))
+    return documents.select("doc_id", code("text").alias("coded")).select("doc_id", "coded.token_ids", "coded.text")
