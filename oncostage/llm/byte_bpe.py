@@ -13,10 +13,8 @@ from __future__ import annotations
 import base64
 import codecs
 from array import array
-from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,16 +29,21 @@ from oncostage.llm.texts import cut_text
 #: one leading blank, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Transitions and pieces that a task remembers before it starts afresh.
-REMEMBERED = 200_000
+#: Transitions and token pairs that a Python worker remembers before it starts afresh.  Texts of a
+#: few languages need fewer, so it seldom does.
+REMEMBERED = 800_000
+REMEMBERED_PIECES = 200_000
 TRIED_TOKENS = 8
-#: Bytes read before tokens are emitted within a piece.
+#: Bytes read between two attempts to emit tokens within a piece.
 SETTLED_BYTES = 64
 
 #: A state: the boundaries from which a token may still grow, in text order, each with the token
 #: that ends there and the bytes read since.  The last one is the current position.
 State = tuple[tuple[int, bytes], ...]
 START: State = ((-1, b""),)
+#: A node of the transducer: for each byte the next node and the last token, and its own state.
+Node = dict[int, tuple["Node", int] | State]
+OWN_STATE = -1
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -56,21 +59,31 @@ def last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes] | N
     return (parts[0], parts[1]) if len(parts) == 2 else None
 
 
+def longer_tokens(ranks: dict[bytes, int]) -> dict[bytes, list[int]]:
+    """For each beginning of a token, the first few longer tokens that start with it."""
+    longer: dict[bytes, list[int]] = {}
+    for token, rank in ranks.items():
+        for end in range(1, len(token)):
+            found = longer.setdefault(token[:end], [])
+            if len(found) < TRIED_TOKENS:
+                found.append(rank)
+    return longer
+
+
 class Transducer:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.sorted = sorted(ranks)
-        self.hopes: dict[tuple[int, bytes], bool] = {}
+        self.longer = longer_tokens(ranks)
         self.apart: dict[tuple[int, int], bool] = {}
         self.edges: dict[tuple[bytes, int], list[tuple[bytes, int, int]]] = {}
-        self.known: dict[bytes | str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
         self.forget()
 
     def forget(self) -> None:
-        self.states: list[State] = [START]
-        self.numbers: dict[State, int] = {START: 0}
-        self.moves: dict[int, tuple[int, int]] = {}
+        self.start: Node = {OWN_STATE: START}
+        self.nodes: dict[State, Node] = {START: self.start}
+        self.transitions = 0
 
     def edge(self, token: bytes, side: int) -> list[tuple[bytes, int, int]]:
         """The symbols that stand at one end of ``token`` (side 0: its start, 1: its end)
@@ -107,20 +120,12 @@ class Transducer:
             self.apart[left, right] = known
         return known
 
-    def may_grow(self, last: int, partial: bytes) -> bool:
-        """Whether a longer token that begins with ``partial`` may follow the token ``last``.
+    def may_grow(self, last: int, longer: list[int]) -> bool:
+        """Whether one of the ``longer`` tokens may follow the token ``last``.
 
-        Only the first few such tokens are tried; if there are more, the answer is yes, which
-        costs a state that holds more than it need but changes no result."""
-        known = self.hopes.get((last, partial))
-        if known is None:
-            if len(self.hopes) > REMEMBERED:
-                self.hopes.clear()
-            first = bisect_right(self.sorted, partial)
-            longer = [t for t in self.sorted[first : first + TRIED_TOKENS] if t.startswith(partial)]
-            known = len(longer) == TRIED_TOKENS or any(self.stay_apart(last, self.ranks[t]) for t in longer)
-            self.hopes[last, partial] = known
-        return known
+        If there are more of them than are listed, the answer is yes, which costs a state
+        that holds more than it need but changes no result."""
+        return len(longer) == TRIED_TOKENS or any(self.stay_apart(last, token) for token in longer)
 
     def advance(self, state: State, byte: bytes) -> tuple[State, int]:
         """The state after one more byte, and the last token of all that is read so far."""
@@ -132,49 +137,53 @@ class Transducer:
                 token = self.ranks.get(partial)
                 if token is not None and self.stay_apart(last, token):
                     ended = token
-            if self.may_grow(last, partial):
+            longer = self.longer.get(partial)
+            if longer and self.may_grow(last, longer):
                 grown.append((last, partial))
         if ended is None:
             raise ValueError("the vocabulary lacks a single byte")
         return (*grown, (ended, b"")), ended
 
-    def encode_piece(self, piece: bytes) -> tuple[int, ...]:
-        """Tokens of a piece.  They are certain, and emitted, whenever no earlier boundary than
-        the current position can grow; the last tokens of the prefixes lead back to them."""
-        if len(self.moves) > REMEMBERED:
+    def transition(self, node: Node, byte: int) -> tuple[Node, int]:
+        """Works out where ``byte`` leads from ``node`` and notes it there."""
+        state, token = self.advance(node[OWN_STATE], bytes((byte,)))
+        node[byte] = move = (self.nodes.setdefault(state, {OWN_STATE: state}), token)
+        self.transitions += 1
+        return move
+
+    def encode_piece(self, piece: bytes) -> list[int]:
+        """Tokens of a piece.  They are certain, and can be emitted, whenever no earlier boundary
+        than the current position can grow; the last tokens of the prefixes lead back to them."""
+        if self.transitions > REMEMBERED:
             self.forget()
-        moves, number, lasts, out = self.moves, 0, [], []
-        for byte in piece:
-            move = moves.get(number << 8 | byte)
-            if move is None:
-                state, token = self.advance(self.states[number], bytes((byte,)))
-                if state not in self.numbers:
-                    self.numbers[state] = len(self.states)
-                    self.states.append(state)
-                move = moves[number << 8 | byte] = (self.numbers[state], token)
-            number, token = move
-            lasts.append(token)
-            if len(lasts) >= SETTLED_BYTES and len(self.states[number]) == 1:
+        node, lasts, out = self.start, [], []
+        for start in range(0, len(piece), SETTLED_BYTES):
+            for byte in piece[start : start + SETTLED_BYTES]:
+                node, token = node.get(byte) or self.transition(node, byte)
+                lasts.append(token)
+            if len(node[OWN_STATE]) == 1:
                 out += self.settle(lasts)
                 lasts.clear()
-        return (*out, *self.settle(lasts))
+        return out + self.settle(lasts)
 
     def settle(self, lasts: list[int]) -> list[int]:
         found, at = [], len(lasts)
         while at:
-            found.append(lasts[at - 1])
-            at -= len(self.tokens[lasts[at - 1]])
+            token = lasts[at - 1]
+            found.append(token)
+            at -= len(self.tokens[token])
         return found[::-1]
 
-    def encode(self, text: str, pattern: regex.Pattern) -> Iterator[int]:
-        known = self.known
+    def encode(self, text: str, pattern: regex.Pattern) -> array:
+        ids, known = array("i"), self.known
         for part in cut_text(text):
             pieces = pattern.findall(part)
-            for piece in [p for p in set(pieces) if p not in known]:
-                known[piece] = self.encode_piece(piece.encode())
-            yield from chain.from_iterable(map(known.__getitem__, pieces))
-            if len(known) > REMEMBERED:
+            for piece in set(pieces).difference(known):
+                known[piece] = array("i", self.encode_piece(piece.encode())).tobytes()
+            ids.frombytes(b"".join(map(known.__getitem__, pieces)))
+            if len(known) > REMEMBERED_PIECES:
                 known.clear()
+        return ids
 
 
 class StreamDecoder:
