@@ -12,7 +12,6 @@ connected already.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -28,12 +27,11 @@ LINK_PERCENT = 85
 #: Shared shingles whose texts one shard takes.
 SHARD_SHINGLES = 50_000
 SMALL_REGION = 32
-#: Share of all hashes whose shingles are counted even where no link needs them, to see how much
-#: of a text stands nowhere else.
-COUNTED_SHARE = 0.18
+#: Share of all hashes, beyond those that a link needs, whose shingles are counted as well, to see
+#: how much of a text stands nowhere else.
+COUNTED_BEYOND = 0.03
 
 _LAST = (1 << 63) - 1
-_COUNTED_BELOW = int(COUNTED_SHARE * (1 << 64)) - (1 << 63)
 _HASHER = WordHasher()
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -57,7 +55,7 @@ class Region:
         self.percent, self.radius = percent, 1 - percent / 100 + 1e-9
         self.sizes = np.array([len(s) for s in sets])
         _, numbers, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        rank = np.empty(len(counts), np.int64)
+        rank = np.empty(len(counts), np.int32)
         rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
         self.common = np.zeros(len(counts), bool)
         self.common[rank[counts > 1]] = True
@@ -159,13 +157,14 @@ def link_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
     hundredths link; ``component_id`` is the smallest id that links reach.  Texts without
     words link with nothing, not even each other.  A null id counts as the largest, and has a
     null component if it is alone.  Rows that repeat an id share its component."""
+    counted_below = int(min(1 - percent / 100 + COUNTED_BEYOND, 0.99) * (1 << 64)) - (1 << 63)
     kind = StructType([StructField("n", LongType()), StructField("digest", BinaryType()), StructField("leading", ArrayType(LongType())), StructField("needed", LongType())])
 
     @F.arrow_udf(kind)
     def signature(texts: pa.Array) -> pa.Array:
         sets = [shingle_set(t.as_py(), shingle_words) for t in texts]
         sizes = [leading_count(len(s), percent) for s in sets]
-        counted = [int(np.searchsorted(s, _COUNTED_BELOW)) for s in sets]
+        counted = [int(np.searchsorted(s, counted_below)) for s in sets]
         return pa.StructArray.from_arrays(
             [
                 pa.array([len(s) for s in sets], pa.int64()),
@@ -183,7 +182,7 @@ def link_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
     classes = stored(worded.groupBy("digest").agg(F.min("place").alias("class")))
     first = worded.join(classes, "digest").where("place = class").dropDuplicates(["digest"])
     entries = stored(first.select("place", F.explode("leading").alias("shingle")))
-    counted = F.col("shingle") < _COUNTED_BELOW
+    counted = F.col("shingle") < counted_below
     met = (
         entries.join(shard_routes(entries, "shingle", SHARD_SHINGLES), "shingle").groupBy("place", "shard")
         .agg(F.count_if(counted).alias("shared"), F.count_if(~counted).alias("further"))
@@ -194,15 +193,15 @@ def link_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
     able = met.join(first.select("place", "needed"), "place").where("shared >= needed")
     routes = able.select("place", F.explode(_main_shards(F.col("shards"), F.col("needed"))).alias("shard"))
 
-    def join_shard(texts: pd.DataFrame) -> pd.DataFrame:
-        region = Region([shingle_set(t, shingle_words) for t in texts["text"]], percent)
+    def join_shard(texts: pa.Table) -> pa.Table:
+        region = Region([shingle_set(t.as_py(), shingle_words) for t in texts["text"]], percent)
         region.join()
         places = texts["place"].to_numpy()
         roots = places[[region.root(i) for i in range(len(places))]]
-        return pd.DataFrame({"a": places, "b": roots})[places != roots]
+        return pa.table({"a": places[places != roots], "b": roots[places != roots]})
 
     texts = documents.select(place, "text").where(F.length("text") > 0).join(routes, "place")
-    links = texts.groupBy("shard").applyInPandas(join_shard, "a long, b long")
+    links = texts.groupBy("shard").applyInArrow(join_shard, "a long, b long")
     # Documents of one class, and rows of one id, hang together as well.
     same = worded.join(classes, "digest").select(F.col("place").alias("a"), F.col("class").alias("b"))
     found = connected_components(links.unionByName(same))
