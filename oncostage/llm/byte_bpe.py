@@ -206,7 +206,8 @@ def _transducer(content: bytes) -> Transducer:
 
 def encode_and_decode(documents: DataFrame, vocabulary: str, pattern: str = SPLIT_PATTERN, step: int = 1_000_000) -> DataFrame:
     """``doc_id, token_ids, text`` for every row of ``documents``: the ids of its whole text, and
-    the text that they decode to, ``step`` ids at a time, which equals the input.
+    the text that they decode to, ``step`` ids at a time, which equals the input.  Results leave
+    a task as soon as they hold ``step`` ids.
 
     ``vocabulary`` is the path of a file with one base64 token and its rank a line; the
     driver reads it (about a MB).  A null text counts as empty and gives an empty list.
@@ -221,13 +222,15 @@ def encode_and_decode(documents: DataFrame, vocabulary: str, pattern: str = SPLI
         tokens = [transducer.tokens.get(i, b"") for i in range(max(transducer.tokens) + 1)]
         for batch in batches:
             ids, ends, texts = array("i"), [0], []
-            for text in batch:
+            for row, text in enumerate(batch, 1):
                 ids.extend(transducer.encode(text.as_py() or "", split))
                 stream = StreamDecoder(tokens)
                 parts = [stream.feed(ids[i : min(i + step, len(ids))]) for i in range(ends[-1], len(ids), step)]
                 texts.append("".join([*parts, stream.feed((), last=True)]))
                 ends.append(len(ids))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
-            yield pa.StructArray.from_arrays([lists, pa.array(texts, pa.string())], ["token_ids", "text"])
+                if len(ids) >= step or row == len(batch):
+                    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+                    yield pa.StructArray.from_arrays([lists, pa.array(texts, pa.string())], ["token_ids", "text"])
+                    ids, ends, texts = array("i"), [0], []
 
     return documents.select("doc_id", code("text").alias("coded")).select("doc_id", "coded.token_ids", "coded.text")

@@ -75,7 +75,7 @@ class WordHasher:
     """64-bit hashes of the words of a text, a word being a run of bytes other than blank and
     the control characters from tab to carriage return."""
 
-    def __init__(self, block: int = 1 << 20) -> None:
+    def __init__(self, block: int = 1 << 16) -> None:
         self.block = block
         self.powers, self.inverses = _powers(_FACTOR, block), _powers(_INVERSE, block)
 
