@@ -38,11 +38,16 @@ def cut_lines(text: str | None) -> list[str]:
     return chunks
 
 
-@F.arrow_udf(ArrayType(StringType()))
-def line_chunks(texts: pa.Array) -> pa.Array:
+def _chunks(texts: pa.Array) -> pa.Array:
     return pa.array([cut_lines(t.as_py()) for t in texts], pa.list_(pa.string()))
 
 
+line_chunks = F.arrow_udf(_chunks, ArrayType(StringType()))
+#: The same for the final texts.  Spark would move a caller's filter on them below the function
+#: and run it a second time, in further Python workers, if it counted as deterministic.
+_final_chunks = F.arrow_udf(_chunks, ArrayType(StringType())).asNondeterministic()
+
+
 def _several_lines(chunk: Column) -> Column:
     """Whether a chunk has two lines with something on them."""
     return chunk.rlike(r"^\s*\S[^\n]*\n\s*\S")
@@ -74,6 +79,6 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
         .groupBy("place", "text_key").agg(F.collect_set("part").alias("removed"))
     )
     joined = keyed.join(removed, ["place", "text_key"], "left")
-    left = F.filter(line_chunks("document.text"), lambda chunk, part: ~F.array_contains(F.col("removed"), part))
+    left = F.filter(_final_chunks("document.text"), lambda chunk, part: ~F.array_contains(F.col("removed"), part))
     text = F.when(F.col("removed").isNull(), F.col("document.text")).otherwise(F.array_join(left, "\n"))
     return joined.select(*(text.alias(c) if c == "text" else F.col(f"document.`{c}`") for c in documents.columns))
