@@ -1,60 +1,40 @@
 """Removal of runs of lines that occur again elsewhere in the corpus.
 
-Texts are cut into chunks of lines where a rolling hash over the latest lines says so.  The
-cut depends on nothing before those lines, so a shared passage falls into the same chunks
-wherever it stands.  Of equal chunks with several lines the first one of the corpus stays.
+Every pair of neighbouring lines is compared, so a shared run of two or more lines is found
+whole wherever it begins and whatever stands around it.  Of equal pairs the first one of the
+corpus stays.  Blank lines do not count; they go with the line before them.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
-
-#: Lines that the rolling hash looks back on, and mean number of lines between two cuts.
-WINDOW_LINES = 2
-MEAN_LINES = 4
 
 _LAST = (1 << 63) - 1
 
 
-def cut_lines(text: str | None) -> list[str]:
-    """Chunks of whole lines which, joined by line ends, give ``text``."""
-    if not text:
-        return []
-    lines = text.split("\n")
-    chunks, start = [], 0
-    recent = [0] * WINDOW_LINES
-    for i, line in enumerate(lines):
-        recent = [*recent[1:], xxhash.xxh3_64_intdigest(line)]
-        rolling = 0
-        for value in recent:
-            rolling = (rolling * 1_000_003 + value) & _LAST
-        if (rolling >> 20) % MEAN_LINES == 0 or i == len(lines) - 1:
-            chunks.append("\n".join(lines[start : i + 1]))
-            start = i + 1
-    return chunks
-
-
-def _chunks(texts: pa.Array) -> pa.Array:
-    return pa.array([cut_lines(t.as_py()) for t in texts], pa.list_(pa.string()))
+def visible_lines(text: Column) -> Column:
+    """The lines with something on them, each with the blank lines after it.  Blank lines at
+    the top come first, as one element.  Joined by line ends the elements give ``text``."""
+    return F.split(text, r"\n(?=[^\S\n]*\S)")
 
 
-line_chunks = F.arrow_udf(_chunks, ArrayType(StringType()))
-#: The same for the final texts.  Spark would move a caller's filter on them below the function
-#: and run it a second time, in further Python workers, if it counted as deterministic.
-_final_chunks = F.arrow_udf(_chunks, ArrayType(StringType())).asNondeterministic()
-
-
-def _several_lines(chunk: Column) -> Column:
-    """Whether a chunk has two lines with something on them."""
-    return chunk.rlike(r"^\s*\S[^\n]*\n\s*\S")
+def _pairs(documents: DataFrame) -> DataFrame:
+    """``place, text_key, part, pair``: a digest of each line (numbered ``part``) and the next.
+    SHA-256 tells any two different pairs apart."""
+    lines = documents.select("place", "text_key", visible_lines(F.col("document.text")).alias("lines"))
+    following = F.slice("lines", F.lit(2), F.greatest(F.size("lines") - 1, F.lit(0)))
+    zipped = F.arrays_zip(F.col("lines").alias("line"), following.alias("next"))
+    pairs = lines.where(F.size("lines") > 1).select("place", "text_key", F.posexplode(zipped).alias("part", "both"))
+    line, after = (F.substring_index(F.col("both")[name], "\n", 1) for name in ("line", "next"))
+    # Neither line holds a line end, so the joined text stands for one pair only.
+    digest = F.unhex(F.sha2(F.concat(line, F.lit("\n"), after).cast("binary"), 256))
+    return pairs.where(F.col("both.next").isNotNull() & line.rlike(r"\S")).select("place", "text_key", "part", digest.alias("pair"))
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
-    """``documents`` with the repeated chunks cut out of ``text``; all rows and columns stay.
+    """``documents`` without the runs of two or more lines that stand earlier in the corpus;
+    all rows and columns stay, and every line stays at least once.
 
     The first occurrence is the one in the document with the smallest ``doc_id`` (null comes
     last), and there the topmost.  Rows that repeat both id and text count as one document.
@@ -64,21 +44,19 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("place"),
         F.xxhash64("text").alias("text_key"),
     )
-    chunks = keyed.select("place", "text_key", F.posexplode(line_chunks("document.text")).alias("part", "chunk"))
-    chunks = chunks.where(_several_lines(F.col("chunk"))).withColumn("chunk_key", F.xxhash64("chunk"))
+    pairs = _pairs(keyed)
     here = F.struct("place", "text_key", "part")
-    repeated = (
-        chunks.groupBy("chunk_key").agg(F.min(here).alias("first"), F.max(here).alias("last"))
-        .where("first != last").select("chunk_key")
-    )
-    candidates = chunks.join(repeated, "chunk_key", "left_semi")
-    # Grouping and joining by the chunk itself compares its bytes, whatever its hash.
-    kept = candidates.groupBy("chunk_key", "chunk").agg(F.min(here).alias("kept"))
+    repeated = pairs.groupBy("pair").agg(F.min(here).alias("kept"), F.max(here).alias("last")).where("kept != last").drop("last")
+    # In a row of equal lines a pair can share its first line with the pair that stays.
+    shares_line = (F.col("kept.place") == F.col("place")) & (F.col("kept.text_key") == F.col("text_key")) & (F.col("kept.part") == F.col("part") - 1)
+    lines = F.when(shares_line, F.array(F.col("part") + 1)).otherwise(F.array("part", F.col("part") + 1))
     removed = (
-        candidates.join(kept, ["chunk_key", "chunk"]).where(here != F.col("kept"))
+        pairs.join(repeated, "pair").where(here != F.col("kept"))
+        .select("place", "text_key", F.explode(lines).alias("part"))
         .groupBy("place", "text_key").agg(F.collect_set("part").alias("removed"))
     )
     joined = keyed.join(removed, ["place", "text_key"], "left")
-    left = F.filter(_final_chunks("document.text"), lambda chunk, part: ~F.array_contains(F.col("removed"), part))
-    text = F.when(F.col("removed").isNull(), F.col("document.text")).otherwise(F.array_join(left, "\n"))
+    left = F.filter(visible_lines(F.col("document.text")), lambda line, part: ~F.array_contains(F.col("removed"), part))
+    cut = F.regexp_replace(F.array_join(left, "\n"), r"^\s+$", "")
+    text = F.when(F.col("removed").isNull(), F.col("document.text")).otherwise(cut)
     return joined.select(*(text.alias(c) if c == "text" else F.col(f"document.`{c}`") for c in documents.columns))

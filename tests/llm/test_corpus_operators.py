@@ -138,6 +138,21 @@ def test_shared_runs_of_lines_stay_once(spark, documents, texts, nothing):
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
 
 
+def test_short_shared_runs_inside_other_lines_go_whole(spark):
+    rows = [(0, "\n".join(prose(1000 + i, 6) for i in range(60)))]
+    lines = rows[0][1].split("\n")
+    want = {0: rows[0][1]}
+    for i in range(1, 21):
+        own = [prose(2000 + 10 * i + k, 5) for k in range(4)]
+        run = lines[2 * i : 2 * i + 2 + i % 3]
+        rows.append((i, "\n".join([*own[:2], *run, "", *own[2:]])))
+        want[i] = "\n".join(own)
+    rows += [(30, f"{lines[5]}\nalone"), (31, "same\nsame\nsame"), (32, f"\n{lines[8]}\n\n{lines[9]}\n")]
+    want |= {30: rows[-3][1], 31: "same\nsame", 32: ""}
+    kept = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in kept.collect()} == want
+
+
 def test_benchmark_items_are_found_whole(spark, documents, texts, nothing):
     items = [(k, f"{prose(300 + k, 25)}. {prose(400 + k, 8)}.") for k in range(40)] + [(90, None), (91, ""), (92, "...")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
