@@ -1,9 +1,10 @@
 """Search for benchmark items in training texts.
 
-Items form a BM25 inverted index.  Every passage of every text is a query; block-max WAND
-skips the items whose best possible score stays below the threshold.  Scores are shares of
-what the item's own text scores, so that one threshold suits short and long items.  Found
-items count as leaked once both their question and their answer stand in the text.
+Items form a BM25 inverted index, long ones in several parts that each fit into a passage.
+Every passage of every text is a query; block-max WAND skips the parts whose best possible
+score stays below the threshold.  Scores are shares of what the part's own text scores, so
+that one threshold suits short and long items.  An item with a found part counts as leaked
+once both its whole question and its whole answer stand in the text.
 """
 
 from __future__ import annotations
@@ -22,18 +23,20 @@ from pyspark.sql import functions as F
 from oncostage.llm.texts import WordHasher, run_hashes
 
 PASSAGE_WORDS = 128
+#: Words between the beginnings of two passages, and most words of an item's part.  Any run of
+#: so many words stands whole in some passage.
 STEP_WORDS = 64
-#: Least share of an item's own score at which a passage retrieves it.
+#: Least share of a part's own score at which a passage retrieves it.
 RETRIEVED_SHARE = 0.7
-#: Most that frequent terms, which no search starts from, may add to any item's score.
+#: Most that frequent terms, which no search starts from, may add to any part's score.
 FREQUENT_SHARE = 0.35
 #: Words of a shingle, and the share of a question's and an answer's that must be in the text.
 SHINGLE_WORDS = 5
 OVERLAP = 0.8
-#: Items of one index, which the driver builds and every task gets; more items make more
+#: Parts of one index, about, which the driver builds and every task gets; more parts make more
 #: indexes, each of which all texts pass.
-INDEX_ITEMS = 20_000
-BLOCK_ITEMS = 8
+INDEX_PARTS = 20_000
+BLOCK_PARTS = 8
 
 _K1, _B = 1.2, 0.75
 _HASHER = WordHasher()
@@ -58,17 +61,19 @@ def shingles(words: np.ndarray) -> np.ndarray:
 @dataclass
 class Index:
     """``terms`` are sorted word hashes.  Term ``t`` has the postings ``starts[t]`` up to
-    ``starts[t + 1]``: item numbers in order, and each item's share of its own score.
+    ``starts[t + 1]``: part numbers in order, and each part's share of its own score.  Part
+    ``p`` belongs to the item ``wholes[p]``, which has an id, a question and an answer.
 
-    No item gets more than ``FREQUENT_SHARE`` from all ``frequent`` terms together, so a search
+    No part gets more than ``FREQUENT_SHARE`` from all ``frequent`` terms together, so a search
     for the rest of the threshold among the other terms misses nothing."""
 
     ids: list[int]
     questions: list[np.ndarray]
     answers: list[np.ndarray]
+    wholes: list[int]
     terms: np.ndarray
     starts: np.ndarray
-    items: np.ndarray
+    parts: np.ndarray
     shares: np.ndarray
     best: np.ndarray
     frequent: np.ndarray
@@ -77,7 +82,7 @@ class Index:
     def __post_init__(self) -> None:
         """Each term's blocks and its largest share in them, in arrays and for single look-ups."""
         term = np.repeat(np.arange(len(self.terms)), np.diff(self.starts))
-        number = self.items // BLOCK_ITEMS
+        number = self.parts // BLOCK_PARTS
         first = np.flatnonzero(np.concatenate(([True], (np.diff(term) != 0) | (np.diff(number) != 0))))
         self.block_numbers, self.block_shares = number[first], np.maximum.reduceat(self.shares, first)
         self.block_starts = np.searchsorted(term[first], np.arange(len(self.terms) + 1))
@@ -86,7 +91,7 @@ class Index:
 
 
 def _frequent(holders: np.ndarray, starts: np.ndarray, posted: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """The terms with most items, as many as keep every item's sum within FREQUENT_SHARE."""
+    """The terms with most parts, as many as keep every part's sum within FREQUENT_SHARE."""
     frequent, sums = np.zeros(len(holders), bool), np.zeros(posted.max() + 1)
     for term in np.argsort(-holders, kind="stable"):
         postings = slice(starts[term], starts[term + 1])
@@ -102,35 +107,38 @@ def build_index(items: list[tuple[int, str]]) -> Index | None:
     items = [(i, t, w) for i, t, w in items if len(w)]
     if not items:
         return None
-    words = [np.unique(w, return_counts=True) for _, _, w in items]
-    lengths = np.array([len(w) for _, _, w in items], float)
+    cut = [np.array_split(w, -(-len(w) // STEP_WORDS)) for _, _, w in items]
+    wholes = [item for item, parts in enumerate(cut) for _ in parts]
+    parts = [part for parts in cut for part in parts]
+    words = [np.unique(w, return_counts=True) for w in parts]
+    lengths = np.array([len(w) for w in parts], float)
     flat = np.concatenate([w for w, _ in words])
-    owner = np.repeat(np.arange(len(items)), [len(w) for w, _ in words])
+    owner = np.repeat(np.arange(len(parts)), [len(w) for w, _ in words])
     counts = np.concatenate([c for _, c in words])
     terms, number, holders = np.unique(flat, return_inverse=True, return_counts=True)
-    rarity = np.log(1 + (len(items) - holders + 0.5) / (holders + 0.5))
+    rarity = np.log(1 + (len(parts) - holders + 0.5) / (holders + 0.5))
     norm = _K1 * (1 - _B + _B * lengths / lengths.mean())
     impact = rarity[number] * counts * (_K1 + 1) / (counts + norm[owner])
     share = impact / np.bincount(owner, impact)[owner]
     order = np.lexsort((owner, number))
     starts = np.concatenate(([0], np.cumsum(holders)))
     shares, posted = share[order], owner[order]
-    parts = [question_and_answer(t) for _, t, _ in items]
+    asked = [question_and_answer(t) for _, t, _ in items]
     return Index(
-        [i for i, _, _ in items], [shingles(plain_words(q)) for q, _ in parts], [shingles(plain_words(a)) for _, a in parts],
-        terms, starts, posted, shares, np.maximum.reduceat(shares, starts[:-1]), _frequent(holders, starts, posted, shares),
+        [i for i, _, _ in items], [shingles(plain_words(q)) for q, _ in asked], [shingles(plain_words(a)) for _, a in asked],
+        wholes, terms, starts, posted, shares, np.maximum.reduceat(shares, starts[:-1]), _frequent(holders, starts, posted, shares),
         list(zip(*(np.split(column, np.flatnonzero(np.diff(owner)) + 1) for column in (number, share)))),
     )
 
 
 def retrieve(index: Index, terms: np.ndarray, threshold: float) -> list[tuple[int, float]]:
-    """All items that the different ``terms`` score at least ``threshold``, by block-max WAND
+    """All parts that the different ``terms`` score at least ``threshold``, by block-max WAND
     over the postings of the terms that are not frequent."""
     needed = threshold - FREQUENT_SHARE
     cursors = []
     for term in terms[~index.frequent[terms]].tolist():
         postings = slice(index.starts[term], index.starts[term + 1])
-        cursors.append([index.items[postings].tolist(), 0, float(index.best[term]), index.blocks[term]])
+        cursors.append([index.parts[postings].tolist(), 0, float(index.best[term]), index.blocks[term]])
     found = []
     while cursors:
         cursors.sort(key=lambda c: c[0][c[1]])
@@ -142,21 +150,21 @@ def retrieve(index: Index, terms: np.ndarray, threshold: float) -> list[tuple[in
                 break
         if pivot < 0:
             break
-        item = cursors[pivot][0][cursors[pivot][1]]
-        while pivot + 1 < len(cursors) and cursors[pivot + 1][0][cursors[pivot + 1][1]] == item:
+        part = cursors[pivot][0][cursors[pivot][1]]
+        while pivot + 1 < len(cursors) and cursors[pivot + 1][0][cursors[pivot + 1][1]] == part:
             pivot += 1
-        block = item // BLOCK_ITEMS
+        block = part // BLOCK_PARTS
         if sum(c[3].get(block, 0.0) for c in cursors[: pivot + 1]) >= needed:
-            own, shares = index.own[item]
+            own, shares = index.own[part]
             score = float(shares[np.isin(own, terms)].sum())
             if score >= threshold:
-                found.append((item, score))
-            target = item + 1
+                found.append((part, score))
+            target = part + 1
         else:
-            # No item of this block can do, at least before the next list begins.
-            target = (block + 1) * BLOCK_ITEMS
+            # No part of this block can do, at least before the next list begins.
+            target = (block + 1) * BLOCK_PARTS
             if pivot + 1 < len(cursors):
-                target = max(min(target, cursors[pivot + 1][0][cursors[pivot + 1][1]]), item + 1)
+                target = max(min(target, cursors[pivot + 1][0][cursors[pivot + 1][1]]), part + 1)
         for cursor in cursors[: pivot + 1]:
             cursor[1] = bisect_left(cursor[0], target, cursor[1])
         cursors = [c for c in cursors if c[1] < len(c[0])]
@@ -171,7 +179,7 @@ def passage_bounds(index: Index, terms: np.ndarray, known: np.ndarray) -> np.nda
     counts = index.block_starts[terms[places] + 1] - first
     postings = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
     steps = len(terms) // STEP_WORDS + 1
-    width = (len(index.ids) - 1) // BLOCK_ITEMS + 1
+    width = (len(index.wholes) - 1) // BLOCK_PARTS + 1
     cells = np.repeat(places // STEP_WORDS, counts) * width + index.block_numbers[postings]
     sums = np.bincount(cells, index.block_shares[postings], steps * width).reshape(steps, width)
     sums[:-1] += sums[1:]
@@ -179,28 +187,33 @@ def passage_bounds(index: Index, terms: np.ndarray, known: np.ndarray) -> np.nda
 
 
 def leaked_items(index: Index, text: str | None) -> list[tuple[int, int, float, float, float]]:
-    """Item number, first word of the passage, score, and overlap of question and answer."""
+    """Item number, first word of the passage that has most of one of its parts, that part's
+    score, and overlap of question and answer."""
     words = plain_words(text)
     at = np.minimum(np.searchsorted(index.terms, words), len(index.terms) - 1)
     known = index.terms[at] == words
     best: dict[int, tuple[int, int, float, float, float]] = {}
+    overlaps: dict[int, tuple[float, float]] = {}
     present = None
     for passage in np.flatnonzero(passage_bounds(index, at, known) >= RETRIEVED_SHARE - FREQUENT_SHARE - 1e-9).tolist():
         begin, end = passage * STEP_WORDS, passage * STEP_WORDS + PASSAGE_WORDS
         terms = np.unique(at[begin:end][known[begin:end]])
-        for item, score in retrieve(index, terms, RETRIEVED_SHARE):
+        for part, score in retrieve(index, terms, RETRIEVED_SHARE):
+            item = index.wholes[part]
             if item in best and best[item][2] >= score:
                 continue
             if present is None:
-                present = {n: run_hashes(words, n) for n in range(1, SHINGLE_WORDS + 1)}
-            question, answer = (_overlap(part[item], present) for part in (index.questions, index.answers))
+                present = np.concatenate([run_hashes(words, n) for n in range(1, SHINGLE_WORDS + 1)])
+            if item not in overlaps:
+                overlaps[item] = _overlap(index.questions[item], present), _overlap(index.answers[item], present)
+            question, answer = overlaps[item]
             if question >= OVERLAP and answer >= OVERLAP:
                 best[item] = (item, int(begin), score, question, answer)
     return list(best.values())
 
 
-def _overlap(part: np.ndarray, present: dict[int, np.ndarray]) -> float:
-    return float(np.isin(part, np.concatenate(list(present.values()))).mean()) if len(part) else 1.0
+def _overlap(part: np.ndarray, present: np.ndarray) -> float:
+    return float(np.isin(part, present).mean()) if len(part) else 1.0
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -212,7 +225,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     schema = "doc_id long, item_id long, passage_start long, score double, question_overlap double, answer_overlap double"
     spark = documents.sparkSession
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
-    blocks = -(-items.count() // INDEX_ITEMS)
+    parts = F.ceil(F.size(F.split("text", "[^A-Za-z0-9]+")) / STEP_WORDS)
+    blocks = -(-(items.agg(F.sum(parts)).first()[0] or 0) // INDEX_PARTS)
     found = [spark.createDataFrame([], schema)]
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()

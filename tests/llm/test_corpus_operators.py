@@ -163,6 +163,14 @@ def test_benchmark_items_are_found_whole(spark, documents, texts, nothing):
     assert decontamination.find_leaks(nothing, benchmark.limit(0)).count() == 0
 
 
+def test_long_benchmark_items_are_found(spark):
+    items = [(k, f"{prose(600 + k, size)}. {prose(700 + k, 8)}.") for k, size in enumerate((50, 70, 130, 200, 300, 900))]
+    rows = [(k, f"{prose(800 + k, 37 * k)} {text} {prose(900 + k, 90)}") for k, text in items]
+    rows += [(100 + k, text[: len(text) // 2]) for k, text in items]
+    found = (spark.createDataFrame(x, f"{name} long, text string") for x, name in ((rows, "doc_id"), (items, "item_id")))
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(*found).collect()) == [(k, k) for k, _ in items]
+
+
 def test_quality_on_held_out_rows(spark, documents, texts, nothing):
     rows = [(i, prose(i, 40) if i % 3 else prose(i, 40).upper() + "!! $$$", int(i % 3 > 0)) for i in range(300)]
     labels = spark.createDataFrame([(i, q) for i, _, q in rows] + [(1, 0), (None, 1), (2, None)], "doc_id long, quality int")
