@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from oncostage.llm.texts import stored
 
-#: Most labelled findings that the forest and its dictionary are learned from.
-TRAINING_FINDINGS = 20_000
+#: Most findings of each label that the forest and its dictionary are learned from.
+TRAINING_FINDINGS = 10_000
 CONTEXT_CHARS = 60
 
 _FINDING = re.compile(r"(?=[A-Za-z+/_-]{0,200}[0-9])[A-Za-z0-9+/_-]{12,}")
@@ -82,7 +82,7 @@ def certain_label(value: Column, before: Column) -> Column:
 
 def scan_secrets(documents: DataFrame, path: str = "source") -> DataFrame:
     """``doc_id, start, length, secret_sha256, probability`` for every finding that the forest
-    takes for a credential; the credential itself is not repeated.
+    takes for a credential, and for every certain one; the credential itself is not repeated.
 
     ``path`` is the column that says where a text comes from, null if unknown.  Null and
     empty texts have no findings; repeated rows repeat theirs.  Where the certain findings
@@ -97,7 +97,12 @@ def scan_secrets(documents: DataFrame, path: str = "source") -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(path).cast("string").alias("path"), "text")
     found = texts.mapInPandas(search, "doc_id long, path string, start long, value string, before string, after string")
     findings = stored(found.withColumn("label", certain_label(F.col("value"), F.col("before"))))
-    labelled = findings.where("label IS NOT NULL").orderBy(F.xxhash64("value", "doc_id", "start")).limit(TRAINING_FINDINGS)
+    # Drawn by label, so that no number of plain findings crowds out the credentials.
+    false, true = (
+        findings.where(F.col("label") == label).orderBy(F.xxhash64("value", "doc_id", "start")).limit(TRAINING_FINDINGS)
+        for label in (0.0, 1.0)
+    )
+    labelled = false.unionByName(true)
     around = labelled.select("label", "before", "after").toPandas()
     dictionary = documents.sparkSession.sparkContext.broadcast(
         frozenset(w.lower() for text in (*around["before"], *around["after"]) for w in _WORD.findall(text)[1:-1])
@@ -115,9 +120,13 @@ def scan_secrets(documents: DataFrame, path: str = "source") -> DataFrame:
     measured = assembler.transform(findings.mapInPandas(measure, schema))
     if around["label"].nunique() == 2:
         forest = RandomForestClassifier(numTrees=30, maxDepth=6, seed=1)
-        training = stored(labelled.mapInPandas(measure, schema))
+        forest.setWeightCol("weight")
+        counts = around["label"].value_counts()
+        weight = F.when(F.col("label") == 1, len(around) / 2 / int(counts[1.0])).otherwise(len(around) / 2 / int(counts[0.0]))
+        training = stored(labelled.mapInPandas(measure, schema).withColumn("weight", weight))
         judged = forest.fit(assembler.transform(training)).transform(measured)
-        judged = judged.withColumn("chance", vector_to_array("probability")[1]).drop("probability")
+        chance = F.when(F.col("label") == 1, 1.0).otherwise(vector_to_array("probability")[1])
+        judged = judged.withColumn("chance", chance).drop("probability")
     else:
         judged = measured.withColumn("chance", F.coalesce("label", F.lit(0.0)))
     return judged.where("chance >= 0.5").select(

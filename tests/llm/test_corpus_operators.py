@@ -222,6 +222,17 @@ def test_secrets_are_told_from_numbers(spark, documents, nothing):
     assert secrets.scan_secrets(nothing).count() == 0 and secrets.scan_secrets(documents).count() >= 0
 
 
+def test_few_credentials_among_many_numbers_are_kept(spark, monkeypatch):
+    # These credentials are made up for the test.
+    monkeypatch.setattr(secrets, "TRAINING_FINDINGS", 20)
+    digest = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    rows = [(i, f"{prose(i, 8)} {10**15 + i * 7919} {prose(i + 500, 8)}") for i in range(1500)]
+    rows += [(2000 + i, f"{prose(i, 8)} token = \"{digest(i)}\" {prose(i + 500, 8)}") for i in range(3)]
+    rows += [(3000, f"{prose(1, 8)} AKIA{'7' * 16} {prose(2, 8)}"), (3001, f"{prose(3, 8)} auth = \"{digest(9)}\" {prose(4, 8)}")]
+    table = spark.createDataFrame([(i, t, "src") for i, t in rows], "doc_id long, text string, source string")
+    assert sorted(r.doc_id for r in secrets.scan_secrets(table).collect()) == [2000, 2001, 2002, 3000, 3001]
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
