@@ -1,6 +1,7 @@
 """Search for credentials in texts, with a random forest that sorts out false findings.
 
-Every long run of key-like characters with a digit is a finding.  Findings whose format or
+Findings are long runs of key-like characters with a digit, and whole values of any form that
+are assigned to a credential's name or stand in an address before the host.  Findings whose format or
 wording leaves no doubt are labels; a forest learned from them judges all findings by length,
 changes between kinds of characters, share of dictionary words, path and neighbouring words.
 """
@@ -9,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import pandas as pd
 from pyspark.ml.classification import RandomForestClassifier
@@ -25,6 +26,16 @@ TRAINING_FINDINGS = 10_000
 CONTEXT_CHARS = 60
 
 _FINDING = re.compile(r"(?=[A-Za-z+/_-]{0,200}[0-9])[A-Za-z0-9+/_-]{12,}")
+#: A value after a credential's name, in quotes or up to the next blank.  Matches end before the
+#: value, so that a value which itself holds an assignment hides nothing.
+_ASSIGNED = re.compile(
+    r"""(?:token|passw(?:or)?d|passphrase|pwd|secret|credential|authorization|(?:api|access|private|auth|secret)[_-]?key)"""
+    r"""[\w.-]{0,40}["'\])]{0,2}\s{0,8}(?::=|=>|={1,3}|:)\s{0,8}(?:(?:bearer|basic)\s)?"""
+    r"""(?="([^"\n]{1,16384})"|'([^'\n]{1,16384})'|([^\s"'`]{0,16384}[^\s"'`.,;:)\]}>]))""",
+    re.I,
+)
+#: The password of an address, or the user where there is no password.
+_USER_PART = re.compile(r"""://(?:[^\s/:@"<>]{0,256}:)?([^\s/"<>]{1,4096})@""")
 #: Words that announce a credential, and parts of paths that hold settings or examples.
 _CREDENTIAL_WORDS = re.compile(r"token|password|passwd|secret|api|key|auth|credential", re.I)
 _SETTINGS_PATH = re.compile(r"\.(env|ya?ml|ini|cfg|conf|toml|json|properties)$|secret|config", re.I)
@@ -33,16 +44,17 @@ _WORD = re.compile(r"[^\W\d_]{3,}")
 
 FEATURES = [
     "length", "transitions", "digits", "uppers", "hexadecimal", "different", "dictionary",
-    "settings_path", "example_path", "credential_before", "assigned", "words_before", "words_after",
+    "settings_path", "example_path", "credential_before", "assigned", "quoted", "words_before", "words_after",
 ]
 
 
 def find_candidates(text: str | None) -> Iterator[tuple[int, str, str, str]]:
     """Start, value and the text just before and after each finding."""
     text = text or ""
-    for match in _FINDING.finditer(text):
-        start, end = match.span()
-        yield start, match.group(), text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
+    spans = {match.span() for match in _FINDING.finditer(text)}
+    spans.update(match.span(match.lastindex) for match in chain(_ASSIGNED.finditer(text), _USER_PART.finditer(text)))
+    for start, end in sorted(spans):
+        yield start, text[start:end], text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
 
 
 def character_kind(character: str) -> int:
@@ -66,18 +78,25 @@ def describe(value: str, path: str | None, before: str, after: str, dictionary:
         len(value), (sum(1 for _ in groupby(kinds)) - 1) / len(value), kinds.count(0) / len(value), kinds.count(2) / len(value),
         re.fullmatch("[0-9a-fA-F]+", value) is not None, len(set(value)) / len(value), dictionary_share(value, dictionary),
         bool(_SETTINGS_PATH.search(path or "")), bool(_EXAMPLE_PATH.search(path or "")),
-        bool(_CREDENTIAL_WORDS.search(near)), bool(re.search(r"[=:]\s*[\"']?$", near)),
+        bool(_CREDENTIAL_WORDS.search(near)), bool(re.search(r"[=:]\s*[\"']?$", near)), near.endswith(("'", '"')),
         len(_WORD.findall(before)), len(_WORD.findall(after)),
     )))
 
 
-def certain_label(value: Column, before: Column) -> Column:
-    """1 for key formats of providers and for values assigned to a credential's name, 0 for
-    plain numbers, UUIDs and words with a number, null where only the forest can tell."""
-    named = before.rlike(r"(?i)(token|password|passwd|secret|api_?key)\s*[=:]\s*[\"']?$")
+def certain_label(value: Column, before: Column, after: Column) -> Column:
+    """1 for key formats of providers, for keys and quoted passwords assigned to a credential's
+    name and for passwords in addresses; 0 for plain numbers, UUIDs, words with a number,
+    placeholders and words of a sentence; null where only the forest can tell."""
+    name = r"(?i)(token|password|passwd|secret|api_?key)[\"'\]]*\s*[=:]\s*"
+    placeholder = value.rlike(r"(?i)^(<.*>|[$%]?\{.*\}|\$[a-z_]+|[*]+|x+|none|null|true|false|pass|passwd|password|secret|token)$")
     key = value.rlike(r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abp]-[0-9A-Za-z-]{10,})$")
+    named = before.rlike(name + r"[\"']?$") & value.rlike(r"^(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}$")
+    mixed = before.rlike(name + r"[\"']$") & value.rlike(r"^(?=\S*[0-9])(?=\S*[A-Za-z])(?!\S*://)\S{8,}$")
+    quoted = before.rlike(r"(?i)(password|passwd)[\"'\]]*\s*[=:]\s*[\"']$") & value.rlike(r"^(?!\S*://)\S{8,}$")
+    address = before.rlike(r"://[^\s/:@]*:$") & after.startswith("@") & ~value.contains("?")
     plain = value.rlike(r"^([0-9-]+|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|[A-Za-z]+[-_]?[0-9]{1,4})$")
-    return F.when(key | named, 1.0).when(plain, 0.0)
+    sentence = value.rlike(r"^[A-Za-z]+$") & before.rlike(r"\s$") & after.rlike(r"^[,.]? [A-Za-z]")
+    return F.when(key, 1.0).when(placeholder, 0.0).when(named | mixed | quoted | address, 1.0).when(plain | sentence, 0.0)
 
 
 def scan_secrets(documents: DataFrame, path: str = "source") -> DataFrame:
@@ -96,7 +115,7 @@ def scan_secrets(documents: DataFrame, path: str = "source") -> DataFrame:
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(path).cast("string").alias("path"), "text")
     found = texts.mapInPandas(search, "doc_id long, path string, start long, value string, before string, after string")
-    findings = stored(found.withColumn("label", certain_label(F.col("value"), F.col("before"))))
+    findings = stored(found.withColumn("label", certain_label(F.col("value"), F.col("before"), F.col("after"))))
     # Drawn by label, so that no number of plain findings crowds out the credentials.
     false, true = (
         findings.where(F.col("label") == label).orderBy(F.xxhash64("value", "doc_id", "start")).limit(TRAINING_FINDINGS)

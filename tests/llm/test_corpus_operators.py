@@ -222,6 +222,16 @@ def test_secrets_are_told_from_numbers(spark, documents, nothing):
     assert secrets.scan_secrets(nothing).count() == 0 and secrets.scan_secrets(documents).count() >= 0
 
 
+def test_passwords_of_any_form_are_found(spark):
+    # These credentials are made up for the test.
+    secret = ["correcthorsebattery", "P@ss!2024", "a.b$c#d&e1", "hunter2!"]
+    rows = [(0, f'password = "{secret[0]}"'), (1, f'password = "{secret[1]}"'), (2, f"db: postgres://app:{secret[2]}@host/x"), (3, f"{{'api_key': '{secret[3]}'}}")]
+    rows += [(10 + i, f"{prose(i, 8)} {10**15 + i * 7919} the password: please ask for it") for i in range(60)]
+    table = spark.createDataFrame([(i, t, "src") for i, t in rows], "doc_id long, text string, source string")
+    got = sorted((r.doc_id, r.secret_sha256) for r in secrets.scan_secrets(table).collect())
+    assert got == [(i, hashlib.sha256(value.encode()).hexdigest()) for i, value in enumerate(secret)]
+
+
 def test_few_credentials_among_many_numbers_are_kept(spark, monkeypatch):
     # These credentials are made up for the test.
     monkeypatch.setattr(secrets, "TRAINING_FINDINGS", 20)
