@@ -9,8 +9,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncostage.llm import byte_bpe, decontamination, jaccard_join, line_dedup, nearest, phrase_dedup
-from oncostage.llm import quality, secrets, token_counts, url_filter
+from oncostage.llm import byte_bpe, collocations, decontamination, jaccard_join, line_dedup, nearest, phrase_dedup
+from oncostage.llm import quality, secrets, token_counts, toxicity, url_filter
 from oncostage.llm.texts import read_table
 
 
@@ -100,3 +100,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where credentials stand in documents."""
     return secrets.scan_secrets(read_table(spark, data_dir, "documents"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixed phrases of each language: word sequences whose parts seldom stand alone."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document by a model that has not seen the held-out fifth of the
+    labels."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    scorer = toxicity.train(documents, labels.where(~held_out))
+    return toxicity.score(documents.select("doc_id", "text"), scorer).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
+    )
