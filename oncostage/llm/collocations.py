@@ -84,8 +84,9 @@ class Chunk:
             at = self.buckets(lang, count)
             able = able & self.reaches(count) & ((table[at >> 3] >> (at & 7)) & 1).astype(bool)
             length[able] = count
-        following = np.concatenate((able[1:], [False]))
-        length[able & following & self.reaches(len(tables) + 1)] = len(tables) + 1
+        if len(tables) < TOP_ORDER:
+            following = np.concatenate((able[1:], [False]))
+            length[able & following & self.reaches(len(tables) + 1)] = len(tables) + 1
         return length
 
 
@@ -140,7 +141,7 @@ def count_phrases(documents: DataFrame, least: int) -> DataFrame:
     more in a language, and for ``size`` 0 the number of all its words."""
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     tables: list[np.ndarray] = []
-    for _ in range(TOP_ORDER - 1):
+    for _ in range(TOP_ORDER):
         tables = [*tables, _frequent_phrases(texts, tables, least)]
     shared = documents.sparkSession.sparkContext.broadcast(tables)
     names = [f"w{i}" for i in range(1, TOP_ORDER + 1)]
