@@ -39,7 +39,7 @@ CHUNK_CHARS = 1_000_000
 #: Most labelled texts of each kind that the scorer learns from, taken by a hash of their id.
 TRAINING_ROWS = 3_000
 #: Most word beginnings that it weighs, and the least evidence for one (log-likelihood ratio).
-MARKERS, LEAST_EVIDENCE = 1_024, 25.0
+MARKERS, LEAST_EVIDENCE = 1_024, 15.0
 #: Lengths of word beginnings, in bytes.  A shorter word counts once more, as a whole.
 BEGINNINGS = (3, 4, 5, 6, 7)
 
