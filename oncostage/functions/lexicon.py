@@ -150,6 +150,7 @@ NODAL_POSITIVE = whole(
 )
 NODAL_SUSPICIOUS = whole(
     "suspicion ganglionnaire", "suspicion atteinte ganglionnaire", "suspicion d'ganglionnaire", "suspicion d'atteinte ganglionnaire",
+    "suspicion d' ganglionnaire", "suspicion d' atteinte ganglionnaire",
     "atteinte ganglionnaire suspect(e)", "adénopathie(s) suspect(e)(s)", "ganglion(naire)(s) suspect(e)(s)",
 )
 NODAL_NEGATION = whole(*_NONE_ELIDED, "pas d", "absence d", "absence d'")
@@ -214,15 +215,15 @@ LDH_HIGH = r"\bldh\b.{0,40}" + whole("élevé(e)(s)", "augmenté(e)(s)", "supér
 LDH_NORMAL = r"\bldh\b.{0,40}" + whole("normal(e)(s)", "non élevé(e)(s)", "dans les normes")
 ULCERATION = whole("ulcéré", "largement ulcéré", "ulcération")
 ULCERATION_ABSENT = whole(
-    "absence d'ulcération", "absence d ulcération", "sans ulcération", "non ulcéré", "ulcération absente",
-    "pas d'ulcération", "pas d ulcération",
+    "absence d'ulcération", "absence d' ulcération", "absence d ulcération", "sans ulcération", "non ulcéré", "ulcération absente",
+    "pas d'ulcération", "pas d' ulcération", "pas d ulcération",
 )
 _MILLIMETRES = r"([0-9]+(?:[.,][0-9]+)?)\s*mm"
 BRESLOW = rf"\bbreslow(?:\s*(?:de|:|=))?\s*{_MILLIMETRES}\b|\b{_MILLIMETRES}\s+{any_of("d'épaisseur selon breslow")}\b"
 
 # Explicit stage and in situ -------------------------------------------------------------
 
-EXPLICIT_STAGE = r"\bsta(?:d|g)e\s*(?:ajcc\s*)?(0|iv|iii[abc]?|ii[abc]?|i[abc]?|[1-4])\b"
+EXPLICIT_STAGE = r"\b" + any_of("stade", "stage") + r"\s*(?:ajcc\s*)?(0|iv|iii[abc]?|ii[abc]?|i[abc]?|[1-4])\b"
 EXPLICIT_STAGE_FALSE_POSITIVE = whole("ptose", "ptose mammaire", "oms")
 EXPLICIT_STAGE_ONCOLOGY = whole(
     "cancer", "carcinom", "tumeur", "oncolog", "tnm", "ajcc", "métast", "invasi", "adénocarcinom"
@@ -233,10 +234,10 @@ DCIS = whole("ccis", "dcis", "carcinome canalaire in situ", "carcinome intracana
 IN_SITU = whole("in situ")
 NO_INVASION = whole(
     "absence de contingent infiltrant", "sans contingent infiltrant", "pas de contingent infiltrant",
-    "absence d'invasion", "absence d' invasion", "absence de invasion", "absence d'infiltration", "absence d' infiltration",
-    "absence de infiltration", "non infiltrant", "non invasif", "pas de composante invasive", "absence de composante invasive",
+    "absence d' invasion", "absence de invasion", "absence d' infiltration", "absence de infiltration", "non infiltrant", "non invasif", "pas de composante invasive", "absence de composante invasive",
     "absence de foyer infiltrant", "absence de carcinome invasif", "absence de carcinome infiltrant",
-    "pas d'argument pour une infiltration", "pas d'argument pour une invasion",
+    "pas d' argument pour une infiltration", "pas de argument pour une infiltration",
+    "pas d' argument pour une invasion", "pas de argument pour une invasion",
 )
 INVASION_EXCLUSION = whole(
     "micro-invasion", "micro-invasif", "carcinome infiltrant", "carcinome invasif", "composante infiltrante",
@@ -304,7 +305,7 @@ _HER2 = f"(?:{_HER2})"
 _ISH = whole("ish", "fish", "cish", "sish", "hybridation in situ")
 HER2_IHC = near(_HER2, 180, r"\b(?:score\s*)?(0\+?|[123]\+)", shortest=True)
 HER2_POSITIVE = whole("her-2 positif", "her-2 amplifié", "surexpression her-2", "her-2 surexprimé") + r"|\bher[\s-]?2\+\b"
-HER2_LOW = whole("her-2-low", "her-2 faible") + rf"|\bher[\s-]?2\s+(?:1\+|2\+\s+{any_of('non amplifié')})\b"
+HER2_LOW = whole("her-2-low", "her-2 low", "her-2 faible") + rf"|\bher[\s-]?2\s+(?:1\+|2\+\s+{any_of('non amplifié')})\b"
 HER2_NEGATIVE = whole("her-2 négatif", "her-2 non amplifié") + r"|\bher[\s-]?2-\b"
 _HER2_ISH = _HER2 + r".{0,160}?" + _ISH + r".{0,160}?"
 HER2_ISH_AMPLIFIED = _HER2_ISH + whole("amplifié", "amplification", "ratio amplifié", "positif")
@@ -314,5 +315,5 @@ HER2_ULTRALOW = whole(
 ) + r"|\bultra-low\b"
 HER2_NULL = whole("her-2 0", "ihc 0", "absence totale de marquage", "aucun marquage membranaire", "her-2 nul")
 
-PDL1_CPS = whole("pd-l1") + r".{0,120}?" + stems("cps", "combined positive score", "score combiné positif") + r"\s*[=:<>≥≤]?\s*([0-9]+)"
+PDL1_CPS = whole("pd-l1", "pd l1") + r".{0,120}?" + stems("cps", "combined positive score", "score combiné positif") + r"\s*[=:<>≥≤]?\s*([0-9]+)"
 PDL1_POSITIVE_FROM = 10

@@ -77,19 +77,20 @@ def first_row_key() -> Column:
     return F.struct(*parts, F.col("diagnostic_id").alias("diagnostic_id"))
 
 
-def first_diagnosis(kept: DataFrame) -> DataFrame:
-    """One row per patient: the first of the kept diagnosis rows."""
+def first_diagnosis(kept: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """The first of the kept diagnosis rows of each patient, or of each value of ``keys``."""
+    keys = keys or ["ipp"]
     row = F.struct(*[F.col(c) for c in SCANNED_COLUMNS])
-    return kept.groupBy("ipp").agg(F.min_by(row, first_row_key()).alias("r")).select(
-        *[F.col("r")[c].alias(c) for c in SCANNED_COLUMNS]
+    return kept.groupBy(*keys).agg(F.min_by(row, first_row_key()).alias("r")).select(
+        *[k for k in keys if k not in SCANNED_COLUMNS], *[F.col("r")[c].alias(c) for c in SCANNED_COLUMNS]
     )
 
 
-def cohort_from_first(first: DataFrame, organ: str = "SEIN") -> DataFrame:
+def cohort_from_first(first: DataFrame, organ: str | Column = "SEIN") -> DataFrame:
     """Cohort rows from first diagnoses: the organ, the sample date as diagnosis date."""
     return first.select(
         "ipp",
-        F.lit(organ).alias("organe"),
+        (organ if isinstance(organ, Column) else F.lit(organ)).alias("organe"),
         "code_cim",
         F.col("date_prelevement").alias("date_diag_tkc"),
         F.lit(None).cast("date").alias("date_diag_dcc"),
@@ -126,6 +127,21 @@ def select_cohort_breast(scanned: DataFrame, as_of: str = DEFAULT_AS_OF) -> Data
     return select_cohort(scanned, BREAST_AND_IN_SITU_CODES, "2020-01-01", "today", as_of)
 
 
+#: Organ of each cohort, by the beginning of its diagnosis codes.
+ORGAN_CODES = {"SEIN": BREAST_AND_IN_SITU_CODES, "MELANOME": ("C43",), "PROSTATE": ("C61",)}
+
+
+def select_cohort_organs(scanned: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The breast, melanoma and prostate cohorts sampled from 2020-01-01 to the run date: the
+    first diagnosis of each patient and organ, so a patient can stand in several cohorts."""
+    codes = tuple(code for prefixes in ORGAN_CODES.values() for code in prefixes)
+    organ_of = F.create_map(*[F.lit(x) for organ, prefixes in ORGAN_CODES.items() for code in prefixes for x in (code, organ)])
+    kept = filter_diagnoses(scanned, codes, "2020-01-01", "today", as_of)
+    kept = kept.withColumn("organe", F.element_at(organ_of, F.substring(F.upper(strip_ws("code_cim")), 1, 3)))
+    first = first_diagnosis(kept, ["organe", "ipp"])
+    return cohort_from_first(first, F.col("organe")).select("organe", *[c for c in COHORT_COLUMNS if c != "organe"])
+
+
 # Manifests ---------------------------------------------------------------------------
 
 MANIFEST_FIELDS = ["ipp", "organe", "code_cim", "date_diag_tkc", "date_diag_dcc"]
@@ -170,36 +186,36 @@ def read_cohort_manifests(manifests: DataFrame) -> DataFrame:
     )
 
 
-def manifest_documents(cohort: DataFrame, records_per_file: int = 100_000) -> DataFrame:
-    """The cohort as manifest documents ``{"ipp_records": [...], "ipp_list": [...]}``.
-
-    A large cohort is written as several manifests of at most about
-    ``records_per_file`` records each, one per hash bucket of the id, so no single
-    task holds the whole cohort."""
-    count = cohort.count()
-    buckets = max(1, -(-count // records_per_file))
-    rec = F.struct(
-        F.col("ipp"),
-        F.col("organe"),
-        F.col("code_cim"),
+def manifest_lines(cohort: DataFrame) -> DataFrame:
+    """The lines of the manifest ``{"ipp_records": [...], "ipp_list": [...]}``, one for each
+    record and id, as ``part, ipp, line`` in the order of ``part`` and ``ipp``."""
+    first = cohort.agg(F.min("ipp")).first()[0]
+    comma = F.when(F.col("ipp") == F.lit(first), "").otherwise(",")
+    record = F.struct(
+        "ipp",
+        "organe",
+        "code_cim",
         F.date_format("date_diag_tkc", "yyyy-MM-dd").alias("date_diag_tkc"),
         F.date_format("date_diag_dcc", "yyyy-MM-dd").alias("date_diag_dcc"),
         F.col("diagnostic_id").cast("string").alias("diagnostic_id"),
     )
-    grouped = cohort.withColumn("bucket", F.pmod(F.xxhash64("ipp"), F.lit(buckets))).groupBy("bucket").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("ipp").alias("k"), rec.alias("rec")))).alias("items")
+    quoted = F.regexp_extract(F.to_json(F.struct("ipp")), r"^\{\"ipp\":(.*)\}$", 1)
+    frame = cohort.sparkSession.createDataFrame(
+        [(0, "", '{"ipp_records": ['), (2, "", '], "ipp_list": ['), (4, "", "]}")], "part int, ipp string, line string"
     )
-    doc = F.struct(
-        F.transform("items", lambda x: x["rec"]).alias("ipp_records"),
-        F.transform("items", lambda x: x["k"]).alias("ipp_list"),
-    )
-    return grouped.select("bucket", F.to_json(doc).alias("content"))
+    listed = F.inline(F.array(
+        F.struct(F.lit(1).alias("part"), F.concat(comma, F.to_json(record)).alias("line")),
+        F.struct(F.lit(3).alias("part"), F.concat(comma, quoted).alias("line")),
+    ))
+    return frame.unionByName(cohort.select("ipp", listed))
+
 
+def write_cohort_manifest(cohort: DataFrame, path: str) -> str:
+    """Write the cohort, one row per patient, as one manifest file under ``path``.
 
-def write_cohort_manifest(cohort: DataFrame, path: str, records_per_file: int = 100_000) -> str:
-    """Write the cohort manifest files (text, one JSON document per file) under ``path``."""
-    docs = manifest_documents(cohort, records_per_file)
-    docs.repartition("bucket").write.partitionBy("bucket").text(path)
+    One task writes the lines as it reads them.  They come to it range by range, so it never
+    sorts or holds more than one range."""
+    manifest_lines(cohort).orderBy("part", "ipp").select("line").coalesce(1).write.text(path)
     return path
 
 

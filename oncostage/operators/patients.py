@@ -1,6 +1,9 @@
 """Per-patient selection over document results: first treatment, first metastatic date,
 document counts, and the baseline ladders (breast, melanoma, organ-neutral).
 
+A patient with cancers of two organs has two cases, each with all documents and its own
+ladder: selection groups by patient and organ.
+
 Design for scale: every "pick one document" is a ``min_by`` / ``max_by`` aggregate with a
 total sort key, and every patient anchor (first metastasis, first pathology report,
 melanoma anchor) is an aggregate joined back by ``ipp``.  Aggregates combine partially on
@@ -26,6 +29,11 @@ UNDATED = "99999999"
 POSITIVE_N = ("n1", "n1a", "n1b", "n2", "n2a", "n2b", "n3", "n3a", "n3b", "n3c")
 M_KNOWN = ("m0", "m1", "m1a", "m1b", "m1c", "m1d")
 
+#: A case: a patient and the organ of the cohort (empty outside every cohort).
+CASE = ["ipp", "case_organ"]
+
+CASE_FIELDS = ["ipp", "organe", "diagnosis_date", "documents_seen", "documents_with_stage"]
+
 # Document rows carried through selection (the document result fields).
 DOC_FIELDS = [
     "ipp", "metadata_file", "pdf_file", "document_date", "visit_number", "tnm_raw", "t", "n", "m", "stage",
@@ -47,6 +55,7 @@ def with_keys(docs: DataFrame) -> DataFrame:
     post = ctx.startswith("post_treatment")
     return docs.select(
         "*",
+        F.coalesce(F.upper(F.trim("organe")), F.lit("")).alias("case_organ"),
         F.coalesce(F.col("document_date"), F.lit(UNDATED)).alias("_dkey"),
         calendar_date(F.col("document_date")).alias("_date"),
         staged.alias("_staged"),
@@ -84,6 +93,16 @@ def _pick_max(cond: Column, *key: Column, ties: str = "first") -> Column:
 # Anchors ---------------------------------------------------------------------------------------
 
 
+def treatment_order(surgery: Column, other: Column) -> Column:
+    """Which treatment came first, from the first dates (null for none)."""
+    return (
+        F.when(surgery < other, "surgery_first").when(other < surgery, "non_surgical_first")
+        .when(surgery.isNotNull() & other.isNotNull(), "ambiguous_first_treatment")
+        .when(surgery.isNotNull(), "surgery_first").when(other.isNotNull(), "non_surgical_first")
+        .otherwise("unknown_first_treatment")
+    )
+
+
 def first_treatment_dates(docs: DataFrame) -> DataFrame:
     """Per patient: earliest dated surgery document and earliest chemo/radiotherapy
     document (date keys compared as text), and which came first."""
@@ -91,15 +110,7 @@ def first_treatment_dates(docs: DataFrame) -> DataFrame:
     surg = F.min(F.when(dated & F.col("surgery_detected"), F.col("document_date")))
     non_surg = F.min(F.when(dated & (F.col("chemo_detected") | F.col("radiotherapy_detected")), F.col("document_date")))
     agg = docs.groupBy("ipp").agg(surg.alias("first_surgery_date"), non_surg.alias("first_non_surgical_date"))
-    s, n = F.col("first_surgery_date"), F.col("first_non_surgical_date")
-    mode = (
-        F.when(s.isNotNull() & n.isNotNull() & (s < n), "surgery_first")
-        .when(s.isNotNull() & n.isNotNull() & (n < s), "non_surgical_first")
-        .when(s.isNotNull() & n.isNotNull(), "ambiguous_first_treatment")
-        .when(s.isNotNull(), "surgery_first")
-        .when(n.isNotNull(), "non_surgical_first")
-        .otherwise("unknown_first_treatment")
-    )
+    mode = treatment_order(F.col("first_surgery_date"), F.col("first_non_surgical_date"))
     return agg.select("ipp", mode.alias("first_treatment"), "first_surgery_date", "first_non_surgical_date")
 
 
@@ -118,12 +129,12 @@ def first_metastatic_date(docs: DataFrame) -> DataFrame:
 
 
 def patient_anchors(keyed: DataFrame) -> DataFrame:
-    """All per-patient anchors in one aggregation."""
+    """All anchors of each case in one aggregation."""
     dated = F.col("document_date").isNotNull() & (F.col("document_date") != "")
     surg = F.min(F.when(dated & F.col("surgery_detected"), F.col("document_date")))
     non_surg = F.min(F.when(dated & (F.col("chemo_detected") | F.col("radiotherapy_detected")), F.col("document_date")))
     mel_anchor = _pick_min(F.col("_staged") & (F.col("tnm_context") == "breslow_fallback"), F.col("_dkey"))
-    return keyed.groupBy("ipp").agg(
+    return keyed.groupBy(*CASE).agg(
         surg.alias("first_surgery_date"),
         non_surg.alias("first_non_surgical_date"),
         F.min(F.when(dated & metastatic_event(), F.col("document_date"))).alias("first_metastatic_date"),
@@ -178,11 +189,10 @@ POST_ONLY_REASON = "post_treatment_stages_only"
 
 
 def rung_aggregates(keyed: DataFrame) -> DataFrame:
-    """Per patient, one candidate document per rung of every ladder, in one pass over
-    the documents joined to their patient anchors."""
+    """Per case, one candidate document per rung of every ladder, in one pass over
+    the documents joined to their anchors."""
     c = F.col
     ctx = F.coalesce(c("tnm_context"), F.lit(""))
-    organ = F.upper(F.trim(F.coalesce(c("organe"), F.lit(""))))
     met_evt = (ctx == "metastatic_clinical") | c("metastasis_detected")
     m_norm = tnm.component(c("m"), "m")
     n_norm = tnm.component(c("n"), "n")
@@ -217,10 +227,10 @@ def rung_aggregates(keyed: DataFrame) -> DataFrame:
         .when(c("document_kind") == "other", 2).when(c("document_kind") == "pathology", 3).otherwise(9)
     )
     nonsurg_ctx = ctx.isin("clinical", "explicit_stage", "metastatic_clinical")
-    return keyed.groupBy("ipp").agg(
+    return keyed.groupBy(*CASE).agg(
         F.first("organe", ignorenulls=True).alias("organe"),
-        F.max(organ == "SEIN").alias("is_breast_case"),
-        F.max(organ == "MELANOME").alias("is_melanoma_case"),
+        F.max(c("case_organ") == "SEIN").alias("is_breast_case"),
+        F.max(c("case_organ") == "MELANOME").alias("is_melanoma_case"),
         F.first("diagnosis_date", ignorenulls=True).alias("diagnosis_date"),
         F.first("mel_anchor", ignorenulls=True).alias("mel_anchor"),
         F.first("first_treatment_mode", ignorenulls=True).alias("first_treatment_mode"),
@@ -274,7 +284,8 @@ def _keep_m_or(row: Column, forced: str) -> Column:
 
 
 def choose_baseline(rungs: DataFrame) -> DataFrame:
-    """The first rung that selects a document, per patient: (chosen, selection_reason)."""
+    """Per case the rungs that select a document, in order, as ``candidates``, an array of
+    struct(row, reason); ``choice`` is the first of them."""
     c = F.col
 
     def pick(cond: Column, row: Column, reason: str) -> Column:
@@ -287,13 +298,13 @@ def choose_baseline(rungs: DataFrame) -> DataFrame:
     b3 = F.when(in_window, c("b3_window")).otherwise(c("b3_all"))
     b4 = F.when(in_window, c("b4_window")).otherwise(c("b4_all"))
     breast_on = c("is_breast_case") & (c("b_hits") > 0)
-    breast = F.coalesce(
+    breast = [
         pick(breast_on & c("b1").isNotNull(), _keep_m_or(c("b1"), "m0"), "breast_first_ptnm_within_3m_post_diag"),
         pick(breast_on & ~F.coalesce(pool_m0, F.lit(False)) & b2.isNotNull(), b2, "breast_window_m1_priority"),
         pick(breast_on & b3.isNotNull(), _restage_breast(b3, F.lit("m0")), "breast_window_ptnm_recent"),
         pick(breast_on & b4.isNotNull(), _restage_breast(b4, F.lit("m0")), "breast_window_recent_tnm_cs_rcp"),
         pick(breast_on & c("b5").isNotNull(), _keep_m_or(c("b5"), "m0"), "breast_fallback"),
-    )
+    ]
     # Melanoma, around the earliest staged Breslow row.
     anchor = c("mel_anchor")
     mel_on = c("is_melanoma_case") & anchor.isNotNull()
@@ -305,16 +316,16 @@ def choose_baseline(rungs: DataFrame) -> DataFrame:
     img_n = F.when(c("mel_m0"), F.lit("n0")).otherwise(F.lit("nx"))
     img_m = F.when(c("mel_m0"), F.lit("m0")).otherwise(F.lit("mx"))
     imaging = anchor.withField("n", img_n).withField("m", img_m).withField("stage", tnm.stage_melanoma(anchor["t"], img_n, img_m))
-    melanoma = F.coalesce(
+    melanoma = [
         pick(mel_on & c("mel_met").isNotNull(), c("mel_met"), "melanoma_breslow_plus90d_metastatic"),
         pick(mel_on & c("mel_pos_n").isNotNull(), nodal, "melanoma_breslow_plus90d_nodal_positive"),
         pick(mel_on & c("mel_m0"), imaging, "melanoma_breslow_plus90d_imaging_n0m0"),
         pick(mel_on, imaging, "melanoma_breslow_plus90d_nxmx_no_imaging"),
         pick(c("is_melanoma_case") & anchor.isNull() & c("mel_non_meta").isNotNull(), c("mel_non_meta"), "melanoma_non_metastatic_fallback"),
-    )
+    ]
     mode = c("first_treatment_mode")
     first_rcp = c("g2_first_rcp")
-    generic = F.coalesce(
+    generic = [
         pick(c("g1").isNotNull(), c("g1"), "pre_metastatic_baseline_priority"),
         pick(first_rcp.isNotNull() & F.coalesce(first_rcp["metastasis_detected"], F.lit(False)), first_rcp, "first_rcp_metastatic_stage"),
         pick((mode == "surgery_first") & F.coalesce(c("g3_pre"), c("g3_all")).isNotNull(), F.coalesce(c("g3_pre"), c("g3_all")), "surgery_first_pathologic_tnm_precise"),
@@ -326,12 +337,9 @@ def choose_baseline(rungs: DataFrame) -> DataFrame:
         pick(c("g9").isNotNull(), c("g9"), "best_available_stage"),
         pick(c("g10").isNotNull(), blank(c("g10"), POST_ONLY_REASON), "post_treatment_only_stage_excluded"),
         pick(F.lit(True), c("g11"), "no_valid_stage_found"),
-    )
-    return rungs.select(
-        "ipp",
-        F.coalesce(melanoma, breast, generic).alias("choice"),
-        *[x for x in rungs.columns if x in ("documents_seen", "documents_with_stage", "diagnosis_date", "organe")],
-    )
+    ]
+    found = rungs.select(*CASE_FIELDS, F.array_compact(F.array(*melanoma, *breast, *generic)).alias("candidates"))
+    return found.withColumn("choice", F.element_at("candidates", 1))
 
 
 def choose_by_strategy(rungs: DataFrame, strategy: str) -> DataFrame:
@@ -341,44 +349,27 @@ def choose_by_strategy(rungs: DataFrame, strategy: str) -> DataFrame:
     best = c("s_latest") if strategy == "latest" else c("s_highest")
     reason = "latest_document" if strategy == "latest" else "highest_stage_document"
     row = F.coalesce(best, F.when(c("g10").isNotNull(), blank(c("g10"), POST_ONLY_REASON)), c("g11"))
-    return rungs.select(
-        "ipp",
-        F.struct(row.alias("row"), F.lit(reason).alias("reason")).alias("choice"),
-        "documents_seen",
-        "documents_with_stage",
-        "diagnosis_date",
-        "organe",
-    )
+    return rungs.select(*CASE_FIELDS, F.struct(row.alias("row"), F.lit(reason).alias("reason")).alias("choice"))
 
 
-def select_patients(docs: DataFrame, strategy: str = "baseline") -> DataFrame:
-    """One chosen document per patient, with the rung name as ``selection_reason``.
+def baseline_candidates(docs: DataFrame) -> DataFrame:
+    """Per case the documents that the rungs of its ladder select (:func:`choose_baseline`).
 
     ``docs`` are document results with ``organe`` and ``diagnosis_date`` attached."""
+    return choose_baseline(case_rungs(docs))
+
+
+def case_rungs(docs: DataFrame) -> DataFrame:
     keyed = with_keys(docs.where(F.col("ipp").isNotNull()))
     anchors = patient_anchors(keyed)
-    s, n = F.col("first_surgery_date"), F.col("first_non_surgical_date")
-    mode = (
-        F.when(s.isNotNull() & n.isNotNull() & (s < n), "surgery_first")
-        .when(s.isNotNull() & n.isNotNull() & (n < s), "non_surgical_first")
-        .when(s.isNotNull() & n.isNotNull(), "ambiguous_first_treatment")
-        .when(s.isNotNull(), "surgery_first")
-        .when(n.isNotNull(), "non_surgical_first")
-        .otherwise("unknown_first_treatment")
-    )
-    anchors = anchors.withColumn("first_treatment_mode", mode)
-    joined = keyed.join(anchors, "ipp", "inner")
-    rungs = rung_aggregates(joined)
-    chosen = choose_baseline(rungs) if strategy == "baseline" else choose_by_strategy(rungs, strategy)
-    return chosen.select(
-        "ipp",
-        F.col("choice.row").alias("row"),
-        F.col("choice.reason").alias("selection_reason"),
-        "documents_seen",
-        "documents_with_stage",
-        "diagnosis_date",
-        "organe",
-    )
+    mode = treatment_order(F.col("first_surgery_date"), F.col("first_non_surgical_date"))
+    return rung_aggregates(keyed.join(anchors.withColumn("first_treatment_mode", mode), CASE, "inner"))
+
+
+def select_patients(docs: DataFrame, strategy: str = "baseline") -> DataFrame:
+    """One chosen document per case, with the rung name as ``selection_reason``."""
+    chosen = baseline_candidates(docs) if strategy == "baseline" else choose_by_strategy(case_rungs(docs), strategy)
+    return chosen.select(*CASE_FIELDS, F.col("choice.row").alias("row"), F.col("choice.reason").alias("selection_reason"))
 
 
 def patient_document_stats(docs: DataFrame) -> DataFrame:

@@ -27,6 +27,10 @@ def cohort_breast(spark: SparkSession, data_dir: str, as_of: str = cohort_ops.DE
     return cohort_ops.select_cohort_breast(diagnoses(spark, data_dir), as_of)
 
 
+def cohort_organs(spark: SparkSession, data_dir: str, as_of: str = cohort_ops.DEFAULT_AS_OF) -> DataFrame:
+    return cohort_ops.select_cohort_organs(diagnoses(spark, data_dir), as_of)
+
+
 def indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     return doc_ops.indexed_sidecars(table(spark, data_dir, "sidecar_files"))
 

@@ -60,7 +60,7 @@ def manifest_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_cohort(corpus: DataFrame, cohort: DataFrame) -> DataFrame:
     """Documents with their patient's cohort organ and diagnosis date (left join: every
-    document is kept)."""
+    document is kept, once for each organ that the patient has a cohort row for)."""
     c = cohort.select(
         "ipp", "organe", F.coalesce("date_diag_tkc", "date_diag_dcc").alias("diagnosis_date")
     )
@@ -109,12 +109,15 @@ def patient_biomarkers(docs: DataFrame) -> DataFrame:
 def patient_results(facts: DataFrame, docs: DataFrame, strategy: str = "baseline", as_of: str = "2026-12-31") -> DataFrame:
     """One 42-column result per patient: the chosen document's stage and provenance,
     document counts and consolidated breast biomarkers."""
-    chosen = pat.select_patients(facts, strategy)
-    markers = patient_biomarkers(docs)
+    return result_rows(pat.select_patients(facts, strategy).join(patient_biomarkers(docs), "ipp", "left"), as_of).drop("organe")
+
+
+def result_rows(chosen: DataFrame, as_of: str) -> DataFrame:
+    """The result columns, after the organ, of chosen documents joined to biomarkers."""
     r = F.col("row")
-    out = chosen.join(markers, "ipp", "left")
-    return out.select(
+    return chosen.select(
         "ipp",
+        "organe",
         r["stage"].alias("stage"),
         r["tnm_raw"].alias("tnm_raw"),
         r["t"].alias("t"),
@@ -199,3 +202,20 @@ def restage_patients(spark: SparkSession, data_dir: str, docs: DataFrame, as_of:
     # Typed as the loader types extraction results: stage label, document date key as a date.
     typed = results.withColumn("stage", table_stage(F.col("stage"))).withColumn("document_date", parse_date(F.col("document_date")))
     return typed.join(diag, "ipp", "inner")
+
+
+def stage_all_organs(spark: SparkSession, data_dir: str, cohort: DataFrame, as_of: str) -> DataFrame:
+    """Patient stage rows of a cohort with several organs, each organ staged by its own rules.
+
+    A patient with cancers of two organs has one row: the one with a stage, else the one
+    diagnosed first.  Breast biomarkers go with breast cancers only."""
+    from oncostage.functions.labels import parse_date, table_stage
+
+    docs = stored(with_cohort(cohort_corpus(spark, data_dir, cohort), cohort), "organ_documents")
+    chosen = pat.select_patients(document_facts_stored(docs))
+    markers = patient_biomarkers(docs.where(F.col("organe") == "SEIN")).withColumn("organe", F.lit("SEIN"))
+    results = result_rows(chosen.join(markers, ["ipp", "organe"], "left"), as_of)
+    typed = results.withColumn("stage", table_stage(F.col("stage"))).withColumn("document_date", parse_date(F.col("document_date")))
+    rows = typed.join(cohort.select("ipp", "organe", "code_cim", "date_diag_tkc", "date_diag_dcc"), ["ipp", "organe"])
+    first = F.struct(F.col("stage").isNull(), "date_diag_tkc", "organe")
+    return rows.groupBy("ipp").agg(F.min_by(F.struct(*rows.columns), first).alias("r")).select("r.*")

@@ -56,7 +56,7 @@ def first_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_cohort_c50(spark: SparkSession, data_dir: str, manifest_path: str | None = None) -> DataFrame:
-    """The C50 cohort from 2015, also written as cohort manifest files."""
+    """The C50 cohort from 2015, also written as a cohort manifest."""
     cohort = inputs.cohort_c50(spark, data_dir)
     cohort_ops.write_cohort_manifest(cohort, manifest_path or _run_dir(spark, "cohort_c50"))
     return cohort
@@ -70,6 +70,17 @@ def select_cohort_breast(
     return cohort
 
 
+def select_cohort_organs(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, manifest_path: str | None = None
+) -> DataFrame:
+    """The breast, melanoma and prostate cohorts, also written as one manifest per organ."""
+    cohort = pipeline.stored(inputs.cohort_organs(spark, data_dir, as_of), "cohort_organs")
+    folder = manifest_path or _run_dir(spark, "cohort_organs")
+    for organ in cohort_ops.ORGAN_CODES:
+        cohort_ops.write_cohort_manifest(cohort.where(F.col("organe") == organ), f"{folder}/{organ}")
+    return cohort
+
+
 def cohort_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_ops.read_cohort_manifests(inputs.table(spark, data_dir, "cohort_manifests"))
 
@@ -482,7 +493,9 @@ def resolve_metastasis(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 23-field staging result per document, with the manifest cohort attached."""
     docs = pipeline.with_cohort(pipeline.stored_corpus(spark, data_dir), pipeline.manifest_cohort(spark, data_dir))
-    return pipeline.document_facts(docs).drop("is_breast", "is_melanoma", "is_prostate", "organe", "diagnosis_date")
+    return pipeline.document_facts(docs).drop(
+        "is_breast", "is_melanoma", "is_prostate", "organe", "diagnosis_date", "fitting_rules"
+    )
 
 
 def _facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -512,19 +525,25 @@ def _facts_only(spark, data_dir) -> DataFrame:
     return pipeline.document_facts(_docs_c50(spark, data_dir))
 
 
+def _rule_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable documents with what the staging rules read from them."""
+    return pipeline.stored(staging_ops.add_rule_inputs(_signal_docs(spark, data_dir)), "rule_inputs")
+
+
 def complete_partial_tnm(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _facts_only(spark, data_dir)
-    return f.where(F.size("all_tnm_matches") > 0).select("metadata_file", "pdf_file", "tnm_raw", "t", "n", "m", "stage", "status", "reason", "tnm_context")
+    """The best TNM candidate of every document that has one: as written and completed."""
+    docs = staging_ops.add_chosen_candidate(_rule_inputs(spark, data_dir))
+    written, final = F.col("_chosen"), F.col("_completed")
+    return docs.where(written.isNotNull()).select(
+        "sidecar_path", "pdf_path", written["raw"].alias("raw"), written["stage"].alias("written_stage"), written["t"].alias("t"),
+        final["n"].alias("n"), final["m"].alias("m"), final["stage"].alias("stage"), final["assumed"].alias("assumed"),
+    )
 
 
-def _rule_rows(spark, data_dir, contexts=None, reasons=None) -> DataFrame:
-    f = _facts_only(spark, data_dir)
-    cond = F.lit(True)
-    if contexts:
-        cond = cond & F.col("tnm_context").isin(*contexts)
-    if reasons:
-        cond = cond & F.col("reason").isin(*reasons)
-    return f.where(cond).select("metadata_file", "pdf_file", "tnm_raw", "t", "n", "m", "stage", "status", "reason", "tnm_context")
+def _single_rule(spark: SparkSession, data_dir: str, rule: str, condition: str = "true") -> DataFrame:
+    """What one rule says about every document it fits, whatever other rules say."""
+    docs = staging_ops.add_single_rules(_rule_inputs(spark, data_dir).where(condition))
+    return docs.where(F.col(rule).isNotNull()).select("sidecar_path", "pdf_path", *[F.col(rule)[f].alias(f) for f in ("raw", "t", "n", "m", "stage")])
 
 
 def breast_pathological_tnm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -537,22 +556,32 @@ def breast_pathological_tnm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def breslow_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    R = staging_ops.REASONS
-    return _rule_rows(spark, data_dir, reasons=[R["breslow_staged"], R["breslow_unstaged"], R["breslow_fallback_staged"], R["breslow_fallback_unstaged"]])
+    return _single_rule(spark, data_dir, "_bres", "is_melanoma")
 
 
 def melanoma_t_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    R = staging_ops.REASONS
-    return _rule_rows(spark, data_dir, reasons=[R["mel_t_staged"], R["mel_t_unstaged"]])
+    return _single_rule(spark, data_dir, "_melt", "is_melanoma")
 
 
 def prostate_t_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    R = staging_ops.REASONS
-    return _rule_rows(spark, data_dir, reasons=[R["prostate_staged"], R["prostate_unstaged"]])
+    return _single_rule(spark, data_dir, "_pros", "NOT metastasis_detected")
 
 
 def reconstruct_tnm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rule_rows(spark, data_dir, reasons=[staging_ops.REASONS["reconstructed"]])
+    return _single_rule(spark, data_dir, "_recon")
+
+
+def stage_documents_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's staging result with the rule that decided it, its place among the
+    rules, and the other rules that fit."""
+    facts = _organ_facts(spark, data_dir)
+    rule = F.element_at("fitting_rules", 1)
+    order = F.array(*map(F.lit, staging_ops.RULES))
+    others = F.filter("fitting_rules", lambda r, i: (i > 0) & (r != "nothing_found"))
+    return facts.select(
+        "metadata_file", "ipp", "organe", rule.alias("rule"), F.array_position(order, rule).cast("int").alias("rule_no"),
+        others.alias("other_rules"), "tnm_raw", "t", "n", "m", "stage", "status", "reason", "tnm_context", "document_kind",
+    )
 
 
 def first_metastatic_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -567,22 +596,43 @@ def _selection(spark, data_dir, strategy="baseline") -> DataFrame:
     return patient_ops.select_patients(_facts_only(spark, data_dir), strategy)
 
 
-def _flat_selection(sel: DataFrame) -> DataFrame:
+def _flat_selection(sel: DataFrame, *more) -> DataFrame:
     r = F.col("row")
     return sel.select(
-        "ipp", "selection_reason", r["metadata_file"].alias("metadata_file"), r["document_date"].alias("document_date"),
+        "ipp", *more, "selection_reason", r["metadata_file"].alias("metadata_file"), r["document_date"].alias("document_date"),
         r["document_kind"].alias("document_kind"), r["tnm_context"].alias("tnm_context"), r["tnm_raw"].alias("tnm_raw"),
         r["t"].alias("t"), r["n"].alias("n"), r["m"].alias("m"), r["stage"].alias("stage"), "documents_seen", "documents_with_stage",
     )
 
 
+def _organ_facts(spark: SparkSession, data_dir: str, organ: str | None = None) -> DataFrame:
+    """Document results with the organ cohorts attached: all documents, or those of one cohort."""
+    cohort = inputs.cohort_organs(spark, data_dir)
+    if organ is None:
+        return pipeline.document_facts_stored(pipeline.with_cohort(pipeline.stored_corpus(spark, data_dir), cohort))
+    cohort = cohort.where(F.col("organe") == organ)
+    docs = pipeline.stored(pipeline.cohort_corpus(spark, data_dir, cohort), "organ_documents")
+    return pipeline.document_facts_stored(pipeline.with_cohort(docs, cohort))
+
+
+def patient_results_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every patient's baseline document, the ladder and rung that decided it, and the later
+    rungs that had a document too.  A patient with cancers of two organs has two rows."""
+    found = patient_ops.baseline_candidates(_organ_facts(spark, data_dir)).withColumn("selection_reason", F.col("choice.reason"))
+    ladder = F.regexp_extract("selection_reason", "^(breast|melanoma)_", 1)
+    flat = found.withColumn("row", F.col("choice.row")).withColumn("ladder", F.when(ladder != "", ladder).otherwise("generic"))
+    later = F.transform(F.slice("candidates", F.lit(2), F.size("candidates")), lambda x: x["reason"])
+    return _flat_selection(flat, "organe", "ladder", later.alias("later_rungs"))
+
+
 def select_breast_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flat_selection(_selection(spark, data_dir)).where(F.col("selection_reason").startswith("breast_"))
 
 
 def select_melanoma_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = _docs_c50(spark, data_dir)
-    return _flat_selection(patient_ops.select_patients(pipeline.document_facts(docs), "baseline")).where(F.col("selection_reason").startswith("melanoma_"))
+    """The baseline of every patient of the melanoma cohort that its ladder finds."""
+    selected = patient_ops.select_patients(_organ_facts(spark, data_dir, "MELANOME"))
+    return _flat_selection(selected).where(F.col("selection_reason").startswith("melanoma_"))
 
 
 def select_generic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -591,7 +641,11 @@ def select_generic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_surgical_pathology(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _flat_selection(_selection(spark, data_dir)).where(F.col("selection_reason") == "surgery_first_pathologic_tnm_precise")
+    """The surgical choice for every patient treated by surgery first, whichever rung decides."""
+    found = patient_ops.baseline_candidates(_facts_only(spark, data_dir))
+    surgical = F.filter("candidates", lambda x: x["reason"] == "surgery_first_pathologic_tnm_precise")
+    flat = found.select("*", F.explode(surgical).alias("surgical")).select("*", "surgical.row", F.col("surgical.reason").alias("selection_reason"))
+    return _flat_selection(flat)
 
 
 def select_latest_or_highest(spark: SparkSession, data_dir: str, strategy: str = "latest") -> DataFrame:
@@ -666,6 +720,16 @@ def patient_stage_table(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
     return loading.publish_patient_stage(table_store(spark, tables), state, table)
 
 
+def patient_stage_all_organs(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, table: str = PATIENT_TABLE, tables: str | None = None) -> DataFrame:
+    """The patient stage table with every breast, melanoma and prostate patient staged by the
+    rules of their organ, upserted by ipp."""
+    loading.assert_target_conforms(spark, inputs.table(spark, data_dir, "target_columns"), *table.split(".", 1))
+    cohort = pipeline.stored(inputs.cohort_organs(spark, data_dir, as_of), "cohort_organs")
+    loaded = pipeline.stage_all_organs(spark, data_dir, cohort, as_of)
+    state = loading.upsert(_published_patients(spark, data_dir, table, tables), loaded)
+    return loading.publish_patient_stage(table_store(spark, tables), state, table)
+
+
 # Streaming jobs --------------------------------------------------------------------------------
 
 

@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 
 from oncostage.operators import cohort as cohort_ops
 from oncostage.plans import queries as q
@@ -41,3 +42,24 @@ def test_first_diagnosis_odd_rows(spark, data_root):
 
     got = q.first_diagnosis(spark, os.path.join(data_root, "odd"))
     assert got.count() == got.select("ipp").distinct().count()
+
+
+def test_organ_cohorts_and_their_manifests(spark, small_dir, tmp_path):
+    rows = q.select_cohort_organs(spark, small_dir, manifest_path=str(tmp_path / "organs")).collect()
+    breast = {(r.ipp, r.diagnostic_id) for r in q.select_cohort_breast(spark, small_dir).collect()}
+    assert {(r.ipp, r.diagnostic_id) for r in rows if r.organe == "SEIN"} == breast
+    assert len({(r.organe, r.ipp) for r in rows}) == len(rows)
+    for organ in ("SEIN", "MELANOME", "PROSTATE"):
+        (file,) = (tmp_path / "organs" / organ).glob("*.txt")
+        manifest = json.loads(file.read_text())
+        ids = sorted(r.ipp for r in rows if r.organe == organ)
+        assert manifest["ipp_list"] == ids == [r["ipp"] for r in manifest["ipp_records"]]
+
+
+def test_manifest_of_an_empty_cohort_and_of_odd_ids(spark, small_dir, tmp_path):
+    cohort = q.select_cohort_breast(spark, small_dir)
+    for i, ids in enumerate(([], ['a "b"', "é\\c"])):
+        table = spark.createDataFrame([(x,) for x in ids], "ipp string").join(cohort.drop("ipp").limit(1))
+        cohort_ops.write_cohort_manifest(table, str(tmp_path / str(i)))
+        (file,) = (tmp_path / str(i)).glob("*.txt")
+        assert json.loads(file.read_text())["ipp_list"] == ids
