@@ -142,6 +142,28 @@ def select_cohort_organs(scanned: DataFrame, as_of: str = DEFAULT_AS_OF) -> Data
     return cohort_from_first(first, F.col("organe")).select("organe", *[c for c in COHORT_COLUMNS if c != "organe"])
 
 
+def changed_patients(cohort: DataFrame, documents: DataFrame, patients: DataFrame) -> DataFrame:
+    """Cohort patients with documents whose stored row is missing or older than their data:
+    ``ipp, date_diag_tkc, reason, new_documents``.
+
+    ``documents`` have ``ipp, modification_time``.  The reason is ``added`` (no stored row),
+    ``diagnosis`` (another diagnosis date) or ``documents`` (a file changed since the last
+    update).  Files of one patient and time are counted before the join."""
+    stored = patients.select("ipp", F.col("date_diag_tkc").alias("stored_date"), "last_update", F.lit(True).alias("known"))
+    files = documents.groupBy("ipp", "modification_time").agg(F.count("*").alias("n"))
+    joined = cohort.select("ipp", "date_diag_tkc").join(stored, "ipp", "left").join(files, "ipp")
+    newer = F.col("last_update").isNull() | (F.col("modification_time") > F.col("last_update"))
+    counted = joined.groupBy("ipp", "date_diag_tkc", "stored_date", "known", "last_update").agg(
+        F.sum(F.when(newer, F.col("n")).otherwise(0)).alias("new_documents")
+    )
+    reason = (
+        F.when(F.col("known").isNull(), "added")
+        .when(~F.col("date_diag_tkc").eqNullSafe(F.col("stored_date")), "diagnosis")
+        .when(F.col("last_update").isNull() | (F.col("new_documents") > 0), "documents")
+    )
+    return counted.withColumn("reason", reason).where("reason IS NOT NULL").select("ipp", "date_diag_tkc", "reason", "new_documents")
+
+
 # Manifests ---------------------------------------------------------------------------
 
 MANIFEST_FIELDS = ["ipp", "organe", "code_cim", "date_diag_tkc", "date_diag_dcc"]

@@ -7,7 +7,7 @@ before anything is written; the new state is written as one snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oncostage.functions.labels import (
@@ -46,11 +46,12 @@ def type_patient_results(records: DataFrame) -> DataFrame:
     return records.select("csv_path", "record_no", *[_typed(c).alias(c) for c in RESULT_COLUMNS])
 
 
-def keep_last_per_patient(typed: DataFrame) -> DataFrame:
-    """The last record per patient in (csv_path, record_no) order, whole.  ``max_by``
-    combines partially, so a patient repeated in many files is reduced on every task."""
+def keep_last_per_patient(typed: DataFrame, keys: tuple[str, ...] = ("ipp",)) -> DataFrame:
+    """The last record per patient in (csv_path, record_no) order, whole; with ``csv_path`` in
+    ``keys`` the last one of each file.  ``max_by`` combines partially, so a patient repeated
+    in many files is reduced on every task."""
     cols = ["csv_path", "record_no"] + RESULT_COLUMNS
-    last = typed.groupBy("ipp").agg(
+    last = typed.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct("csv_path", "record_no")).alias("r")
     )
     return last.select(*[F.col("r")[c].alias(c) for c in cols])
@@ -76,6 +77,27 @@ def upsert(target: DataFrame, new_rows: DataFrame) -> DataFrame:
     return kept.unionByName(new)
 
 
+def stage_changes(runs: DataFrame, current: DataFrame) -> DataFrame:
+    """What each run does to the stage of each patient that it loads: ``csv_path, ipp, change,
+    old_stage, new_stage``.
+
+    ``runs`` have one row per run (``csv_path``) and patient, with a normalised ``stage``; they
+    load in the order of their paths onto ``current``.  A patient's old stage is the one that
+    the last earlier run with this patient loaded, else the current one."""
+    before = current.select("ipp", table_stage(F.col("stage")).alias("stored"), F.lit(True).alias("known"))
+    earlier = Window.partitionBy("ipp").orderBy("csv_path")
+    chained = runs.select(
+        "csv_path", "ipp", F.col("stage").alias("new_stage"),
+        F.lag("stage").over(earlier).alias("loaded"), F.row_number().over(earlier).alias("nth"),
+    ).join(before, "ipp", "left")
+    old = F.when(F.col("nth") == 1, F.col("stored")).otherwise(F.col("loaded"))
+    change = (
+        F.when((F.col("nth") == 1) & F.col("known").isNull(), "added")
+        .when(old.eqNullSafe(F.col("new_stage")), "confirmed").otherwise("restaged")
+    )
+    return chained.select("csv_path", "ipp", change.alias("change"), old.alias("old_stage"), "new_stage")
+
+
 # Target contract -------------------------------------------------------------------
 
 

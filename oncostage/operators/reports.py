@@ -117,6 +117,26 @@ def lobular_counts_from_results(spark: SparkSession, results: DataFrame, cohort:
     return densify_counts(spark, sparse, as_of)
 
 
+HORMONE_RECEPTOR_LABELS = ("POSITIVE", "NEGATIVE")
+HER2_LABELS = ("POSITIVE", "LOW", "ULTRALOW", "HER2_NULL")
+
+
+def annual_biomarker_profile(patients: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Distinct patients per diagnosis year, hormone-receptor status and HER2 qualification, as
+    stored; anything but the known labels is UNKNOWN."""
+
+    def label(column: str, known: tuple[str, ...]) -> Column:
+        value = F.upper(strip_ws(F.col(column)))
+        return F.when(value.isin(*known), value).otherwise("UNKNOWN")
+
+    profile = patients.select(
+        "ipp", label("hormone_receptor_status_project", HORMONE_RECEPTOR_LABELS).alias("hormone_receptor"),
+        label("her2_qualification_project", HER2_LABELS).alias("her2"),
+    )
+    joined = cohort.select("ipp", F.year("date_diag_tkc").alias("annee")).join(profile, "ipp")
+    return joined.groupBy("annee", "hormone_receptor", "her2").agg(F.countDistinct("ipp").alias("patients"))
+
+
 # The stored-table count report (:func:`lobular_counts_from_table`, run year 2026) in plain
 # SQL (DuckDB dialect) over views named ``diagnoses`` and ``patient_stage_current``.
 LOBULAR_COUNTS_FROM_TABLE_SQL = (

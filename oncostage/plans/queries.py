@@ -12,6 +12,7 @@ from oncostage.functions import lexicon as lex
 from oncostage.functions import tnm
 from oncostage.functions.labels import table_stage
 from oncostage.functions.regex import add_mentions
+from oncostage.operators import audits, follow_up
 from oncostage.operators import cohort as cohort_ops
 from oncostage.operators import documents as doc_ops
 from oncostage.operators import loading
@@ -262,17 +263,33 @@ def load_patient_stage_from_csv(
     catalogue = inputs.table(spark, data_dir, "target_columns")
     schema, name = table.split(".", 1)
     loading.assert_target_conforms(spark, catalogue, schema, name)
-    last = keep_last_per_patient(spark, data_dir).drop("csv_path", "record_no")
-    cohort = inputs.cohort_breast(spark, data_dir, as_of).select(
-        "ipp", "organe", "code_cim", "date_diag_tkc", "date_diag_dcc"
-    )
-    loaded = last.drop("last_update").join(cohort, "ipp", "inner").withColumn(
-        "last_update", F.current_timestamp().cast("timestamp_ntz")
-    )
+    loaded = _with_diagnosis(spark, data_dir, keep_last_per_patient(spark, data_dir), as_of).drop("csv_path", "record_no")
     state = loading.upsert(_published_patients(spark, data_dir, table, tables), loaded)
     return loading.publish_patient_stage(table_store(spark, tables), state, table)
 
 
+def _with_diagnosis(spark: SparkSession, data_dir: str, results: DataFrame, as_of: str) -> DataFrame:
+    """Results of cohort patients with their diagnosis fields and the time of loading."""
+    fields = inputs.cohort_breast(spark, data_dir, as_of).select("ipp", "organe", "code_cim", "date_diag_tkc", "date_diag_dcc")
+    return results.drop("last_update").join(fields, "ipp").withColumn("last_update", F.current_timestamp().cast("timestamp_ntz"))
+
+
+def patient_stage_changes(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, table: str = PATIENT_TABLE, tables: str | None = None) -> DataFrame:
+    """Load each result CSV file as a run of its own, publish the patient table after each, and
+    return what every run changed."""
+    loading.assert_target_conforms(spark, inputs.table(spark, data_dir, "target_columns"), *table.split(".", 1))
+    store = table_store(spark, tables)
+    last = loading.keep_last_per_patient(type_patient_results(spark, data_dir), ("csv_path", "ipp"))
+    runs = pipeline.stored(_with_diagnosis(spark, data_dir, last, as_of), "result_runs")
+    current = _published_patients(spark, data_dir, table, tables)
+    changes = pipeline.stored(loading.stage_changes(runs, current), "stage_changes")
+    state = current
+    for (path,) in runs.select("csv_path").distinct().orderBy("csv_path").collect():
+        run = runs.where(F.col("csv_path") == path).drop("csv_path", "record_no")
+        state = loading.publish_patient_stage(store, loading.upsert(state, run), table)
+    return changes
+
+
 def lobular_counts_from_csv(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, table: str = COUNT_TABLE, tables: str | None = None) -> DataFrame:
     """Dense counts from result CSV files, replacing the count table."""
     results = read_results_csv(spark, data_dir)
@@ -359,6 +376,62 @@ def document_filter_audit(
     return doc_ops.document_filter_audit(inputs.indexed(spark, data_dir), inputs.pages(spark, data_dir), basis, min_date, filter_labels)
 
 
+# Follow-up and audits ------------------------------------------------------------------
+
+
+def _document_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``ipp, date_key, document_kind`` of every sidecar, stored once: read directly, later
+    steps would repeat the whole decoding for each use of a column."""
+    kind = doc_ops.document_kind(F.col("sidecar_path"), F.col("pdf_path"))
+    return pipeline.stored(inputs.indexed(spark, data_dir).select("ipp", "date_key", kind.alias("document_kind")), "document_dates")
+
+
+def tumour_board_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return follow_up.tumour_board_delay(inputs.cohort_c50(spark, data_dir), _document_dates(spark, data_dir))
+
+
+def metastasis_free_survival(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    followed = follow_up.followed_patients(
+        inputs.cohort_c50(spark, data_dir), inputs.diagnoses(spark, data_dir), _document_dates(spark, data_dir), _patients(spark, data_dir), as_of
+    )
+    return follow_up.survival_curve(followed)
+
+
+def cohort_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    cohort = inputs.cohort_c50(spark, data_dir)
+    return audits.cohort_coverage(cohort, pipeline.cohort_corpus(spark, data_dir, cohort), _patients(spark, data_dir))
+
+
+def coded_tnm_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.coded_tnm_agreement(inputs.cohort_c50(spark, data_dir), _patients(spark, data_dir))
+
+
+def annual_biomarker_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.annual_biomarker_profile(_patients(spark, data_dir), inputs.cohort_c50(spark, data_dir))
+
+
+def stage_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    cohort = inputs.cohort_c50(spark, data_dir)
+    docs = _ok_text(pipeline.cohort_corpus(spark, data_dir, cohort))
+    return audits.stage_review_list(staging_ops.add_explicit_stage(docs, out="stated_stage"), cohort, _patients(spark, data_dir))
+
+
+def merge_patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.split_patient_ids(
+        inputs.diagnoses(spark, data_dir), inputs.indexed(spark, data_dir), _patients(spark, data_dir), inputs.cohort_c50(spark, data_dir)
+    )
+
+
+def select_cohort_changed(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, manifest_path: str | None = None) -> DataFrame:
+    """Patients of the breast cohort to extract again, also written as a cohort manifest."""
+    cohort = inputs.cohort_breast(spark, data_dir, as_of)
+    times = inputs.table(spark, data_dir, "sidecar_files").select(F.col("path").alias("sidecar_path"), "modification_time")
+    documents = inputs.indexed(spark, data_dir).select("sidecar_path", "ipp").join(times, "sidecar_path")
+    changed = pipeline.stored(cohort_ops.changed_patients(cohort, documents, _patients(spark, data_dir)), "changed_patients")
+    cohort_ops.write_cohort_manifest(cohort.join(changed, "ipp", "left_semi"), manifest_path or _run_dir(spark, "cohort_changed"))
+    return changed
+
+
 # Staging stack ---------------------------------------------------------------------------------
 
 
