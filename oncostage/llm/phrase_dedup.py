@@ -4,8 +4,8 @@ A window is a number of consecutive words.  Every window has an anchor: of the s
 in it, the one with the smallest hash.  Equal windows have equal anchors, so only windows
 whose anchor occurs in several documents can recur.  Their passages go to the shard of the
 first document with that anchor, where all copies of a window meet.  Each shard compiles its
-passages into an Aho-Corasick automaton over words and streams them through it, which compares
-the words themselves and finds every occurrence.
+recurring windows into an Aho-Corasick automaton over words and streams its passages through it,
+which compares the words themselves and finds every occurrence.
 """
 
 from __future__ import annotations
@@ -65,10 +65,15 @@ def _passages(documents: pd.DataFrame) -> pd.DataFrame:
         anchors = window_anchors(words)
         if not len(anchors):
             continue
-        known = np.array([(p["anchor"], p["shard"]) for p in pairs], np.int64)
+        known = np.array([(p["anchor"], p["shard"], p["spread"]) for p in pairs], np.int64)
         known = known[np.argsort(known[:, 0])]
         at = np.minimum(np.searchsorted(known[:, 0], anchors), len(known) - 1)
         shards = np.where(known[at, 0] == anchors, known[at, 1], -1)
+        hot = (shards >= 0) & (known[at, 2] > 1)
+        if hot.any():
+            # Windows of an anchor with too many passages go each to a shard of their own hash.
+            part = (run_hashes(words, WINDOW_WORDS)[hot] % known[at, 2][hot].astype(np.uint64)).astype(np.int64)
+            shards[hot] += part + 1 << 32
         runs = run_starts(shards)
         for first, after in zip(runs, np.append(runs[1:], len(shards))):
             if shards[first] >= 0:
@@ -77,33 +82,51 @@ def _passages(documents: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["place", "text_key", "start", "shard", "passage"])
 
 
+def shared_windows(windows: list[np.ndarray]) -> list[np.ndarray]:
+    """For each passage, which of its windows can stand in another passage too, by hash."""
+    lengths = [len(w) for w in windows]
+    passage, hashes = np.repeat(np.arange(len(windows)), lengths), np.concatenate(windows)
+    order = np.lexsort((passage, hashes))
+    same = (hashes[order[1:]] == hashes[order[:-1]]) & (passage[order[1:]] != passage[order[:-1]])
+    first = run_starts(hashes[order])
+    several = np.logical_or.reduceat(np.append(False, same), first)
+    shared = np.zeros(len(hashes), bool)
+    shared[order] = np.repeat(several, np.diff(np.append(first, len(order))))
+    return np.split(shared, np.cumsum(lengths)[:-1])
+
+
 def locate_windows(passages: pd.DataFrame) -> pd.DataFrame:
     """For each passage of a shard the runs of windows and the first document that has them.
 
-    ``passages`` has each different ``passage`` once, with the ``first`` place it stands at."""
+    ``passages`` has each different ``passage`` once, with the ``first`` place it stands at.
+    A window that no other passage has belongs to that place; the automaton finds the others."""
     passages = passages.sort_values("first", kind="stable")
+    texts, firsts = passages["passage"].tolist(), passages["first"].to_numpy()
+    windows = [run_hashes(_HASHER.words(_bytes(text))[2], WINDOW_WORDS) for text in texts]
+    shared = shared_windows(windows)
     numbers: dict[str, int] = {}
-    sequences = [
-        tuple(numbers.setdefault(w, len(numbers)) for w in _split(text)) for text in passages["passage"]
-    ]
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-    for i, words in enumerate(sequences):
-        for at in range(len(words) - WINDOW_WORDS + 1):
-            window = words[at : at + WINDOW_WORDS]
-            if window not in automaton:
-                automaton.add_word(window, i)
-    automaton.make_automaton()
-    firsts = passages["first"].to_numpy()
+    sequences: dict[int, tuple[int, ...]] = {}
+    for i, text in enumerate(texts):
+        starts = np.flatnonzero(shared[i]).tolist()
+        if starts:
+            words = sequences[i] = tuple([numbers.setdefault(w, len(numbers)) for w in _split(text)])
+            for at in starts:
+                window = words[at : at + WINDOW_WORDS]
+                if window not in automaton:
+                    automaton.add_word(window, i)
+    if sequences:
+        automaton.make_automaton()
     found = []
-    for words in sequences:
-        owners = np.fromiter(chain.from_iterable(automaton.iter(words)), np.int64).reshape(-1, 2)
-        places = firsts[owners[:, 1]]
-        begins = owners[:, 0] - WINDOW_WORDS + 1
+    for i, first in enumerate(firsts):
+        places = np.full(len(windows[i]), first)
+        if i in sequences:
+            owners = np.fromiter(chain.from_iterable(automaton.iter(sequences[i])), np.int64).reshape(-1, 2)
+            places[owners[:, 0] - WINDOW_WORDS + 1] = firsts[owners[:, 1]]
         runs = run_starts(places)
         lasts = np.append(runs[1:], len(places)) - 1
         found.append([
-            {"begin": int(begins[a]), "end": int(begins[b]) + WINDOW_WORDS, "owner": int(places[a])}
-            for a, b in zip(runs, lasts)
+            {"begin": int(a), "end": int(b) + WINDOW_WORDS, "owner": int(places[a])} for a, b in zip(runs, lasts)
         ])
     return pd.DataFrame({"shard": passages["shard"], "passage": passages["passage"], "runs": found})
 
@@ -145,7 +168,7 @@ def remove_repeated_phrases(documents: DataFrame) -> DataFrame:
     )
     anchors = stored(keyed.select("place", F.explode(document_anchors("text")).alias("anchor")))
     routes = shard_routes(anchors, "anchor", SHARD_ANCHORS)
-    wanted = anchors.join(routes, "anchor").groupBy("place").agg(F.collect_set(F.struct("anchor", "shard")).alias("pairs"))
+    wanted = anchors.join(routes, "anchor").groupBy("place").agg(F.collect_set(F.struct("anchor", "shard", "spread")).alias("pairs"))
 
     passages = stored(
         keyed.join(wanted, "place").select("place", "text_key", "text", "pairs")

@@ -111,11 +111,12 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
 
 
 def shard_routes(entries: DataFrame, key: str, shard_rows: int) -> DataFrame:
-    """``key, shard`` for each key that several places have.
+    """``key, shard, spread`` for each key that several places have.
 
     ``entries`` has a row ``place, key`` for each different key of a place.  Keys go to the
     shard of the first place that has them, so most keys of a passage stay together; shards
-    take about ``shard_rows`` entries, and larger families are dealt out by key."""
+    take about ``shard_rows`` entries, and larger families are dealt out by key.  ``spread`` says
+    how many shards the places of one key would fill."""
     recurring = stored(
         entries.groupBy(key)
         .agg(F.min("place").alias("family"), F.max("place").alias("last"), F.count("*").alias("n"))
@@ -125,4 +126,4 @@ def shard_routes(entries: DataFrame, key: str, shard_rows: int) -> DataFrame:
     families = recurring.groupBy("family").agg(F.ceil(F.sum("n") / shard_rows).alias("parts"))
     part = F.pmod(key, F.col("parts"))
     shard = F.pmod(F.xxhash64("family", part), F.lit(total // shard_rows + 1)).alias("shard")
-    return recurring.join(families, "family").select(key, shard)
+    return recurring.join(families, "family").select(key, shard, F.ceil(F.col("n") / shard_rows).alias("spread"))

@@ -108,7 +108,10 @@ def test_components_of_a_long_path(spark):
     assert {r.component for r in components.connected_components(edges).collect()} == {0}
 
 
-def test_repeated_phrases_equal_a_plain_search(documents, texts, nothing):
+@pytest.mark.parametrize("shard_anchors", [phrase_dedup.SHARD_ANCHORS, 1])
+def test_repeated_phrases_equal_a_plain_search(documents, texts, nothing, monkeypatch, shard_anchors):
+    """With one entry per shard, every recurring anchor is hot and its windows go separate ways."""
+    monkeypatch.setattr(phrase_dedup, "SHARD_ANCHORS", shard_anchors)
     first = {}
     split = [(i, re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t in texts]
     rank = lambda i: (1 << 63) - 1 if i is None else i
