@@ -32,13 +32,15 @@ def _pairs(documents: DataFrame) -> DataFrame:
     return pairs.where(F.col("both.next").isNotNull() & line.rlike(r"\S")).select("place", "text_key", "part", digest.alias("pair"))
 
 
-def remove_repeated_lines(documents: DataFrame) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, whole_from: float = 1.0) -> DataFrame:
     """``documents`` without the runs of two or more lines that stand earlier in the corpus;
     all rows and columns stay, and every line stays at least once.
 
     The first occurrence is the one in the document with the smallest ``doc_id`` (null comes
     last), and there the topmost.  Rows that repeat both id and text count as one document.
-    A text that loses everything becomes empty; null stays null."""
+    A text that loses everything becomes empty; null stays null.  A text that would lose the
+    share ``whole_from`` of its characters or more, but not all, is a near copy rather than a
+    text with borrowed lines, and stays whole."""
     keyed = documents.select(
         F.struct("*").alias("document"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("place"),
@@ -58,5 +60,8 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     joined = keyed.join(removed, ["place", "text_key"], "left")
     left = F.filter(visible_lines(F.col("document.text")), lambda line, part: ~F.array_contains(F.col("removed"), part))
     cut = F.regexp_replace(F.array_join(left, "\n"), r"^\s+$", "")
-    text = F.when(F.col("removed").isNull(), F.col("document.text")).otherwise(cut)
+    joined = joined.withColumn("cut", F.when(F.col("removed").isNotNull(), cut))
+    kept = F.length("cut")
+    near_copy = (kept > 0) & (kept <= (1 - whole_from) * F.length("document.text"))
+    text = F.when(F.col("removed").isNull() | near_copy, F.col("document.text")).otherwise(F.col("cut"))
     return joined.select(*(text.alias(c) if c == "text" else F.col(f"document.`{c}`") for c in documents.columns))

@@ -141,6 +141,14 @@ def test_shared_runs_of_lines_stay_once(spark, documents, texts, nothing):
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
 
 
+def test_near_copies_can_stay_whole(spark):
+    lines = [prose(300 + i, 6) for i in range(20)]
+    near, half = [*lines[:9], "changed", *lines[10:]], [*lines[:9], *(prose(400 + i, 6) for i in range(9))]
+    table = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate([lines, near, half, lines])], "doc_id long, text string")
+    got = {r.doc_id: r.text.split("\n") for r in line_dedup.remove_repeated_lines(table, whole_from=0.8).collect()}
+    assert got == {0: lines, 1: near, 2: half[9:], 3: [""]}
+
+
 def test_short_shared_runs_inside_other_lines_go_whole(spark):
     rows = [(0, "\n".join(prose(1000 + i, 6) for i in range(60)))]
     lines = rows[0][1].split("\n")
@@ -251,3 +259,22 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, small_dir)
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
+
+
+def test_pipeline_handles_odd_rows_in_every_stage(spark, small_dir):
+    """Null, empty, repeated and near-equal texts, null ids and an extra column pass all stages;
+    an empty table stays empty."""
+    base = [prose(500 + i, 8) for i in range(20)]
+    near = [*base[:4], prose(600, 8), *base[5:]]
+    rows = [
+        (1, "\n".join(base), "en"), (2, "\n".join(near), None), (3, None, "en"), (4, "", "en"), (5, prose(7, 90), "en"), (5, prose(7, 90), "en"),
+        (None, prose(8, 90), "en"), (6, "\n".join(base), "en"),
+    ]
+    docs = spark.createDataFrame([(i, t, lang, "own", "own") for i, t, lang in rows], "doc_id long, text string, lang string, place string, a string")
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        empty = stage(spark, docs.limit(0), small_dir)
+        assert empty.count() == 0
+        docs = stage(spark, docs, small_dir)
+        if name == "n-gram Jaccard join":
+            assert sorted(str(r.doc_id) for r in docs.collect()) == ["1", "3", "4", "5", "None"]
+    assert {r.doc_id: r.text for r in docs.collect()}[5] == prose(7, 90)
