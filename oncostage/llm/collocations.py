@@ -165,7 +165,9 @@ def count_phrases(documents: DataFrame, least: int) -> DataFrame:
             )
 
     schema = ", ".join(f"{name} string" for name in ["lang", *names]) + ", n long"
-    summed = texts.mapInArrow(windows, schema).rollup("lang", *names).agg(F.sum("n").alias("f"), F.grouping_id().alias("rolled"))
+    # Equal windows of all tasks become one before the ROLLUP writes each of them once per prefix.
+    counted = texts.mapInArrow(windows, schema).groupBy("lang", *names).agg(F.sum("n").alias("n"))
+    summed = counted.rollup("lang", *names).agg(F.sum("n").alias("f"), F.grouping_id().alias("rolled"))
     size = F.lit(TOP_ORDER).cast("long") - F.bit_count("rolled")
     words = F.array_compact(F.array(*names))
     # Groups that end in padding stand for a shorter phrase, which has its own group.
