@@ -109,7 +109,13 @@ def patient_biomarkers(docs: DataFrame) -> DataFrame:
 def patient_results(facts: DataFrame, docs: DataFrame, strategy: str = "baseline", as_of: str = "2026-12-31") -> DataFrame:
     """One 42-column result per patient: the chosen document's stage and provenance,
     document counts and consolidated breast biomarkers."""
-    return result_rows(pat.select_patients(facts, strategy).join(patient_biomarkers(docs), "ipp", "left"), as_of).drop("organe")
+    return result_rows(chosen_documents(facts, strategy).join(patient_biomarkers(docs), "ipp", "left"), as_of).drop("organe")
+
+
+def chosen_documents(facts: DataFrame, strategy: str = "baseline") -> DataFrame:
+    """The chosen document of each case, stored: otherwise the optimizer would copy the ladders
+    into every later expression on the stage."""
+    return stored(pat.select_patients(facts, strategy), "chosen_documents")
 
 
 def result_rows(chosen: DataFrame, as_of: str) -> DataFrame:
@@ -212,7 +218,7 @@ def stage_all_organs(spark: SparkSession, data_dir: str, cohort: DataFrame, as_o
     from oncostage.functions.labels import parse_date, table_stage
 
     docs = stored(with_cohort(cohort_corpus(spark, data_dir, cohort), cohort), "organ_documents")
-    chosen = pat.select_patients(document_facts_stored(docs))
+    chosen = chosen_documents(document_facts_stored(docs))
     markers = patient_biomarkers(docs.where(F.col("organe") == "SEIN")).withColumn("organe", F.lit("SEIN"))
     results = result_rows(chosen.join(markers, ["ipp", "organe"], "left"), as_of)
     typed = results.withColumn("stage", table_stage(F.col("stage"))).withColumn("document_date", parse_date(F.col("document_date")))
