@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import groupby, zip_longest
 
 import pandas as pd
 from pyspark.ml.classification import RandomForestClassifier
@@ -25,17 +25,18 @@ from oncostage.llm.texts import stored
 TRAINING_FINDINGS = 10_000
 CONTEXT_CHARS = 60
 
-_FINDING = re.compile(r"(?=[A-Za-z+/_-]{0,200}[0-9])[A-Za-z0-9+/_-]{12,}")
-#: A value after a credential's name, in quotes or up to the next blank.  Matches end before the
-#: value, so that a value which itself holds an assignment hides nothing.
-_ASSIGNED = re.compile(
+_KEY_RUN = re.compile(r"[A-Za-z0-9+/_-]{12,}")
+_DIGIT = re.compile("[0-9]")
+#: A credential's name up to where its value begins.
+_ASSIGNMENT = re.compile(
     r"""(?:token|passw(?:or)?d|passphrase|pwd|secret|credential|authorization|(?:api|access|private|auth|secret)[_-]?key)"""
-    r"""[\w.-]{0,40}["'\])]{0,2}\s{0,8}(?::=|=>|={1,3}|:)\s{0,8}(?:(?:bearer|basic)\s)?"""
-    r"""(?="([^"\n]{1,16384})"|'([^'\n]{1,16384})'|([^\s"'`]{0,16384}[^\s"'`.,;:)\]}>]))""",
+    r"""[\w.-]{0,40}["'\])]{0,2}\s{0,8}(?::=|=>|={1,3}|:)\s{0,8}(?:(?:bearer|basic)\s)?""",
     re.I,
 )
+_QUOTED = re.compile(r""""([^"\n]+)"|'([^'\n]+)'""")
+_BARE = re.compile(r"""[^\s"'`]*[^\s"'`.,;:)\]}>]""")
 #: The password of an address, or the user where there is no password.
-_USER_PART = re.compile(r"""://(?:[^\s/:@"<>]{0,256}:)?([^\s/"<>]{1,4096})@""")
+_USER_PART = re.compile(r"""://(?:[^\s/:@"<>]*:)?([^\s/"<>]+)@""")
 #: Words that announce a credential, and parts of paths that hold settings or examples.
 _CREDENTIAL_WORDS = re.compile(r"token|password|passwd|secret|api|key|auth|credential", re.I)
 _SETTINGS_PATH = re.compile(r"\.(env|ya?ml|ini|cfg|conf|toml|json|properties)$|secret|config", re.I)
@@ -48,13 +49,30 @@ FEATURES = [
 ]
 
 
+def assigned_values(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each value that is assigned to a credential's name: all that stands in
+    quotes, or else everything up to the next blank, quote or assignment, of any length."""
+    names = list(_ASSIGNMENT.finditer(text))
+    for name, following in zip_longest(names, names[1:]):
+        if quoted := _QUOTED.match(text, name.end()):
+            yield quoted.span(quoted.lastindex)
+            continue
+        limit = following.start() if following else len(text)
+        if bare := _BARE.match(text, name.end(), limit):
+            # As in "password=...&token=...".
+            joined = bare.end() == limit and following and text[limit - 1] == "&"
+            yield bare.start(), bare.end() - bool(joined)
+
+
 def find_candidates(text: str | None) -> Iterator[tuple[int, str, str, str]]:
     """Start, value and the text just before and after each finding."""
     text = text or ""
-    spans = {match.span() for match in _FINDING.finditer(text)}
-    spans.update(match.span(match.lastindex) for match in chain(_ASSIGNED.finditer(text), _USER_PART.finditer(text)))
+    spans = {run.span() for run in _KEY_RUN.finditer(text) if _DIGIT.search(text, *run.span())}
+    spans.update(assigned_values(text))
+    spans.update(match.span(1) for match in _USER_PART.finditer(text))
     for start, end in sorted(spans):
-        yield start, text[start:end], text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
+        if start < end:
+            yield start, text[start:end], text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
 
 
 def character_kind(character: str) -> int:
