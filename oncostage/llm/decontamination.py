@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oncostage.llm.texts import WordHasher, run_hashes
+from oncostage.llm.texts import WordHasher, run_hashes, stored
 
 PASSAGE_WORDS = 128
 #: Words between the beginnings of two passages, and most words of an item's part.  Any run of
@@ -43,6 +43,9 @@ _HASHER = WordHasher()
 #: Letters without case; ASCII punctuation parts words like a blank.
 _PLAIN = np.array([b + 32 if 65 <= b < 91 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 
+#: The same words as a pattern.
+_WORD = r"[A-Za-z0-9\x{80}-\x{10FFFF}]+"
+
 
 def plain_words(text: str | None) -> np.ndarray:
     return _HASHER.words(_PLAIN[np.frombuffer((text or "").encode(), np.uint8)])[2]
@@ -102,12 +105,29 @@ def _frequent(holders: np.ndarray, starts: np.ndarray, posted: np.ndarray, share
     return frequent
 
 
-def build_index(items: list[tuple[int, str]]) -> Index | None:
+def item_parts(words: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(words, -(-len(words) // STEP_WORDS)) if len(words) else []
+
+
+@dataclass
+class Weights:
+    """What BM25 needs to know of the whole benchmark: how many parts it has, their mean length,
+    and how many of them hold each of the sorted ``terms``."""
+
+    parts: int
+    length: float
+    terms: np.ndarray
+    holders: np.ndarray
+
+    def rarity(self, terms: np.ndarray) -> np.ndarray:
+        holders = self.holders[np.searchsorted(self.terms, terms)]
+        return np.log(1 + (self.parts - holders + 0.5) / (holders + 0.5))
+
+
+def build_index(items: list[tuple[int, str]], weights: Weights) -> Index:
+    """Index of ``items``, each of which has a word."""
     items = [(i, t, plain_words(t)) for i, t in items]
-    items = [(i, t, w) for i, t, w in items if len(w)]
-    if not items:
-        return None
-    cut = [np.array_split(w, -(-len(w) // STEP_WORDS)) for _, _, w in items]
+    cut = [item_parts(w) for _, _, w in items]
     wholes = [item for item, parts in enumerate(cut) for _ in parts]
     parts = [part for parts in cut for part in parts]
     words = [np.unique(w, return_counts=True) for w in parts]
@@ -116,9 +136,8 @@ def build_index(items: list[tuple[int, str]]) -> Index | None:
     owner = np.repeat(np.arange(len(parts)), [len(w) for w, _ in words])
     counts = np.concatenate([c for _, c in words])
     terms, number, holders = np.unique(flat, return_inverse=True, return_counts=True)
-    rarity = np.log(1 + (len(parts) - holders + 0.5) / (holders + 0.5))
-    norm = _K1 * (1 - _B + _B * lengths / lengths.mean())
-    impact = rarity[number] * counts * (_K1 + 1) / (counts + norm[owner])
+    norm = _K1 * (1 - _B + _B * lengths / weights.length)
+    impact = weights.rarity(terms)[number] * counts * (_K1 + 1) / (counts + norm[owner])
     share = impact / np.bincount(owner, impact)[owner]
     order = np.lexsort((owner, number))
     starts = np.concatenate(([0], np.cumsum(holders)))
@@ -224,19 +243,39 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     that repeat a document repeat its leaks.  Items in several rows are found for each."""
     schema = "doc_id long, item_id long, passage_start long, score double, question_overlap double, answer_overlap double"
     spark = documents.sparkSession
-    items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
-    parts = F.ceil(F.size(F.split("text", "[^A-Za-z0-9]+")) / STEP_WORDS)
-    blocks = -(-(items.agg(F.sum(parts)).first()[0] or 0) // INDEX_PARTS)
-    found = [spark.createDataFrame([], schema)]
+    words = F.regexp_count("text", F.lit(_WORD))
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text", words.alias("words")).where("words > 0")
+    parts, length = items.agg(F.sum(F.ceil(F.col("words") / STEP_WORDS)), F.sum("words")).first()
+    if not parts:
+        return spark.createDataFrame([], schema)
+    blocks = -(-parts // INDEX_PARTS)
+    items = items.select("item_id", "text", F.pmod(F.xxhash64("text"), F.lit(blocks)).alias("block"))
+    terms = items.select("block", "text").mapInPandas(_part_terms, "block long, term long")
+    # Words weigh the same in every index, so leaks don't depend on how many there are.
+    holders = stored(terms.groupBy("term").agg(F.count("*").alias("holders"), F.collect_set("block").alias("blocks")))
+    found = []
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        index = build_index([(r.item_id, r.text) for r in rows])
-        if index:
-            found.append(_search(documents, index, schema))
+        rows = items.where(F.col("block") == block).collect()
+        if rows:
+            held = holders.where(F.array_contains("blocks", F.lit(block).cast("long"))).select("term", "holders").toPandas()
+            keys = held["term"].to_numpy(np.int64).view(np.uint64)
+            order = np.argsort(keys)
+            weights = Weights(parts, length / parts, keys[order], held["holders"].to_numpy()[order])
+            found.append(_search(documents, build_index([(r.item_id, r.text) for r in rows], weights), schema))
     return reduce(DataFrame.unionByName, found)
 
 
+def _part_terms(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A row for each different word of each part of an item."""
+    for frame in frames:
+        parts = [(block, np.unique(part)) for block, text in frame.itertuples(index=False) for part in item_parts(plain_words(text))]
+        blocks = np.repeat([block for block, _ in parts], [len(terms) for _, terms in parts])
+        yield pd.DataFrame({"block": blocks, "term": np.concatenate([terms for _, terms in parts]).view(np.int64)})
+
+
 def _search(documents: DataFrame, index: Index, schema: str) -> DataFrame:
+    """The leaks of one index, stored, so that neither the driver nor the executors need to keep
+    it while the next one is searched."""
     shared = documents.sparkSession.sparkContext.broadcast(index)
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -249,4 +288,6 @@ def _search(documents: DataFrame, index: Index, schema: str) -> DataFrame:
             ]
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64", "item_id": "Int64"})
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(search, schema)
+    leaks = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(search, schema))
+    shared.destroy()
+    return leaks
