@@ -57,10 +57,12 @@ def remove_repeated_lines(documents: DataFrame, whole_from: float = 1.0) -> Data
         .select("place", "text_key", F.explode(lines).alias("part"))
         .groupBy("place", "text_key").agg(F.collect_set("part").alias("removed"))
     )
-    joined = keyed.join(removed, ["place", "text_key"], "left")
-    left = F.filter(visible_lines(F.col("document.text")), lambda line, part: ~F.array_contains(F.col("removed"), part))
-    cut = F.regexp_replace(F.array_join(left, "\n"), r"^\s+$", "")
-    joined = joined.withColumn("cut", F.when(F.col("removed").isNotNull(), cut))
+    lines = F.when(F.col("removed").isNotNull(), visible_lines(F.col("document.text")))
+    joined = keyed.join(removed, ["place", "text_key"], "left").withColumn("lines", lines)
+    # A set difference of positions takes time in proportion to the lines, a search for each does not.
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
+    cut = F.array_join(F.transform(left, lambda part: F.get("lines", part)), "\n")
+    joined = joined.withColumn("cut", F.when(F.col("removed").isNotNull(), F.regexp_replace(cut, r"^\s+$", "")))
     kept = F.length("cut")
     near_copy = (kept > 0) & (kept <= (1 - whole_from) * F.length("document.text"))
     text = F.when(F.col("removed").isNull() | near_copy, F.col("document.text")).otherwise(F.col("cut"))

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import pytest
 import regex
@@ -164,6 +165,15 @@ def test_short_shared_runs_inside_other_lines_go_whole(spark):
     assert {r.doc_id: r.text for r in kept.collect()} == want
 
 
+def test_long_texts_of_repeated_lines(spark):
+    """Time that grew with the square of the lines would be minutes here."""
+    lines = "\n".join(f"line {i}" for i in range(150_000))
+    table = spark.createDataFrame([(0, lines), (1, f"{lines}\nown\n"), (2, f"new\n\n{lines}")], "doc_id long, text string")
+    begin = time.monotonic()
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(table).collect()} == {0: lines, 1: "own\n", 2: "new\n"}
+    assert time.monotonic() - begin < 60
+
+
 def test_benchmark_items_are_found_whole(spark, documents, texts, nothing):
     items = [(k, f"{prose(300 + k, 25)}. {prose(400 + k, 8)}.") for k in range(40)] + [(90, None), (91, ""), (92, "...")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
@@ -174,6 +184,22 @@ def test_benchmark_items_are_found_whole(spark, documents, texts, nothing):
     assert decontamination.find_leaks(nothing, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    chosen = random.Random(11)
+    items = [(k, f"{prose(1300 + k, 20 + 9 * k)}. {prose(1400 + k, 8)}.") for k in range(24)]
+    rows = []
+    for k, text in items:
+        # Some words of each copy are changed, so that scores lie on both sides of the threshold.
+        changed = [w if chosen.random() > k / 240 else "other" for w in text.split()]
+        rows.append((k, f"{prose(1500 + k, 50)} {' '.join(changed)} {prose(1600 + k, 50)}"))
+    found = [spark.createDataFrame(x, f"{name} long, text string") for x, name in ((rows, "doc_id"), (items, "item_id"))]
+    whole = sorted(decontamination.find_leaks(*found).collect())
+    monkeypatch.setattr(decontamination, "INDEX_PARTS", 20)
+    parted = sorted(decontamination.find_leaks(*found).collect())
+    assert 5 < len(whole) and [tuple(r)[:3] for r in whole] == [tuple(r)[:3] for r in parted]
+    assert [r.score for r in whole] == pytest.approx([r.score for r in parted])
+
+
 def test_long_benchmark_items_are_found(spark):
     items = [(k, f"{prose(600 + k, size)}. {prose(700 + k, 8)}.") for k, size in enumerate((50, 70, 130, 200, 300, 900))]
     rows = [(k, f"{prose(800 + k, 37 * k)} {text} {prose(900 + k, 90)}") for k, text in items]
@@ -230,7 +256,18 @@ def test_secrets_are_told_from_numbers(spark, documents, nothing):
     rows = [(i, f"{prose(i, 8)} token = \"{digest(i)}\" {prose(i + 500, 8)} {10**15 + i * 7919} end") for i in range(120)]
     got = secrets.scan_secrets(spark.createDataFrame([(i, t, "src") for i, t in rows], "doc_id long, text string, source string")).collect()
     assert sorted((r.doc_id, r.secret_sha256) for r in got) == sorted((i, hashlib.sha256(digest(i).encode()).hexdigest()) for i, _ in rows)
-    assert secrets.scan_secrets(nothing).count() == 0 and secrets.scan_secrets(documents).count() >= 0
+    assert secrets.scan_secrets(nothing).count() == 0 and secrets.scan_secrets(documents).collect() == []
+
+
+def test_values_are_read_to_their_end_and_once():
+    # These credentials are made up for the test.
+    long = "a!b#" * 30_000
+    values = lambda text: [value for _, value, _, _ in secrets.find_candidates(text)]
+    assert values(f'password = "{long}"') == [long] and values(f"db://app:{long}@host") == [long]
+    assert values("x" * 5000 + "1") == ["x" * 5000 + "1"] and values("x" * 5000) == []
+    assert values("?password=hunter2!&token=abc.def.") == ["hunter2!", "abc.def"]
+    assert values("token:" * 50_000 + "last") == ["last"]
+    assert values(None) == values("") == values("password: ") == []
 
 
 def test_passwords_of_any_form_are_found(spark):
