@@ -1,8 +1,8 @@
 """URL filtering by rules and, where none fits, by a tree of path templates per host.
 
-Addresses with a rule's verdict serve as labels.  Per host, variable path segments become
-wildcards; branches below the host whose pages are laid out like the host's as a whole merge
-into one; each template's share of blocked labels, smoothed towards its host's and that
+Addresses with a rule's verdict serve as labels.  Per host, a path segment becomes a wildcard
+where it is one of many rare ones at its place in the tree; branches below the host whose pages
+are laid out like the host's as a whole merge into one; each template's share of blocked labels, smoothed towards its host's and that
 towards the share of all, decides on the rest.  Everything is a DataFrame expression.
 """
 
@@ -13,6 +13,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oncostage.llm.texts import stored
+
+#: Path segments that can keep their names in a template; those below are always wildcards.
+TREE_LEVELS = 4
 #: Labels that a parent's share counts for when a template's or host's share is smoothed.
 PRIOR_LABELS = 5.0
 #: Share of blocked labels from which a template is rejected.
@@ -41,12 +45,24 @@ def rule_verdict(host: Column, path: Column, rules: dict[str, str]) -> tuple[Col
     return rule, verdict
 
 
-def path_template(path: Column) -> tuple[Column, Column]:
-    """First segment, and the template of the segments below it: numbers become ``#``, and
-    long or many-worded segments ``*``."""
-    general = F.regexp_replace(path, r"(?<=/)(?:[^/]{25,}|[^/-]+(?:-[^/-]+){2,})(?=/|$)", "*")
-    general = F.regexp_replace(general, r"[0-9]+", "#")
-    return F.regexp_extract(general, r"^/?([^/]*)", 1), F.regexp_extract(general, r"^/?[^/]*(.*)$", 1)
+def path_templates(pages: DataFrame) -> DataFrame:
+    """``pages``, which have ``host`` and ``path``, with the ``template`` of each path.
+
+    Numbers become ``#``.  From the top of each host's tree down, a segment keeps its name if
+    at least the square root of the pages that share the template above it have it, and else
+    becomes ``*``.  So there are never more names at a place than that root."""
+    numbered = F.regexp_replace(F.regexp_replace("path", "/+$", ""), "[0-9]+", "#")
+    tree = pages.withColumns({"segments": F.split(numbered, "/"), "template": F.lit("")})
+    for level in range(1, TREE_LEVELS + 1):
+        tree = tree.withColumn("segment", F.get("segments", F.lit(level)))
+        children = tree.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.count("*").alias("n"))
+        places = children.groupBy("host", "template").agg(F.sum("n").alias("place_n"))
+        names = children.join(places, ["host", "template"]).where(F.col("n") >= F.sqrt("place_n"))
+        names = stored(names.select("host", "template", "segment", F.col("segment").alias("name")))
+        step = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("name", F.lit("*"))))
+        tree = tree.join(names, ["host", "template", "segment"], "left").withColumn("template", F.concat("template", step)).drop("name")
+    deeper = F.expr(f"repeat('/*', size(segments) - {TREE_LEVELS + 1})")
+    return tree.withColumn("template", F.concat("template", deeper)).drop("segment", "segments")
 
 
 def template_shares(counts: DataFrame, prior: float) -> DataFrame:
@@ -59,15 +75,15 @@ def template_shares(counts: DataFrame, prior: float) -> DataFrame:
     )
     layout = counts.groupBy("host", "below").agg(F.sum("n").alias("below_n"))
     known = counts.join(layout, ["host", "below"]).join(hosts, "host")
-    branches = known.groupBy("host", "branch").agg(
-        F.sum("n").alias("branch_n"),
+    sizes = counts.groupBy("host", "branch").agg(F.sum("n").alias("branch_n"))
+    expected = F.col("below_n") / F.col("host_n")
+    branches = known.join(sizes, ["host", "branch"]).groupBy("host", "branch", "branch_n").agg(
         F.count("*").alias("layouts"),
-        F.collect_list(F.struct("n", F.expr("below_n / host_n").alias("expected"))).alias("parts"),
+        F.sum(F.abs(F.col("n") / F.col("branch_n") - expected)).alias("differences"),
+        F.sum(expected).alias("present"),
     )
     # Half the summed difference; layouts that the branch lacks count with all their share.
-    differences = F.aggregate("parts", F.lit(0.0), lambda s, p: s + F.abs(p.n / F.col("branch_n") - p.expected))
-    present = F.aggregate("parts", F.lit(0.0), lambda s, p: s + p.expected)
-    distance = (differences + F.greatest(F.lit(0.0), 1 - present)) / 2
+    distance = (F.col("differences") + F.greatest(F.lit(0.0), 1 - F.col("present"))) / 2
     similar = distance <= MERGE_DISTANCE + F.sqrt(F.col("layouts") / F.col("branch_n")) / 2
     groups = branches.select("host", "branch", F.when(similar, "*").otherwise(F.col("branch")).alias("merged"))
     placed = known.join(groups, ["host", "branch"])
@@ -87,8 +103,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     host, path = url_parts(F.col("url"))
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, verdict = rule_verdict(F.col("host"), F.col("path"), rules)
-    branch, below = path_template(F.col("path"))
-    judged = split.withColumns({"rule": rule, "verdict": verdict, "branch": branch, "below": below})
+    branch, below = (F.regexp_extract("template", "^/?([^/]*)(.*)$", group) for group in (1, 2))
+    judged = stored(path_templates(split.withColumns({"rule": rule, "verdict": verdict})))
+    judged = judged.select("page_id", "host", "path", "rule", "verdict", branch.alias("branch"), below.alias("below"))
     counts = judged.groupBy("host", "branch", "below").agg(
         F.count("*").alias("n"),
         F.count("verdict").alias("labelled"),

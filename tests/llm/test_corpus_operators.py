@@ -235,6 +235,29 @@ def test_url_rules_and_templates(spark):
     assert (got[7].rule, got[7].verdict) == (None, "block")
 
 
+def test_rare_segments_become_wildcards(spark):
+    paths = [f"/wiki/{word}" for word in WORDS] + [f"/user/{word}/posts/{i}" for i, word in enumerate(WORDS)]
+    paths += ["/help/contact"] * 9 + ["/help/terms/"] * 9 + ["", "/", "/a/b/c/d/e/f", "/" + "x" * 100_000]
+    pages = spark.createDataFrame([("h", path) for path in paths], "host string, path string")
+    got = dict(url_filter.path_templates(pages).select("path", "template").distinct().collect())
+    assert {got[path] for path in paths[: len(WORDS)]} == {"/wiki/*"}
+    assert {got[path] for path in paths[len(WORDS) : 2 * len(WORDS)]} == {"/user/*/posts/#"}
+    assert [got[path] for path in paths[-22::9]] == ["/help/contact", "/help/terms", ""]
+    assert got["/"] == "" and got["/a/b/c/d/e/f"].count("/") == 6 and got["/" + "x" * 100_000] == "/*"
+
+
+def test_templates_decide_where_no_rule_fits(spark):
+    """Also with repeated rows, a clashing column and a very long address; no rows give none."""
+    rules = {f"h.net/wiki/{word}": "block" for word in WORDS[:20]} | {f"h.net/news/{word}": "allow" for word in WORDS[:20]}
+    urls = [f"http://h.net/{branch}/{word}{end}" for branch in ("wiki", "news") for word in WORDS for end in ("", "/x/y" * (branch == "news"))]
+    urls += [urls[-1], "http://h.net/wiki/" + "y" * 100_000]
+    pages = spark.createDataFrame([(i, url, "own") for i, url in enumerate(urls)], "page_id long, url string, host string")
+    got = url_filter.judge_urls(pages, rules).collect()
+    assert len(got) == len(urls) and {r.verdict for r in got if "/wiki/" in r.path} == {"block"}
+    assert {r.verdict for r in got if "/news/" in r.path} == {"allow"}
+    assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
 def test_nearest_vectors_equal_all_distances(spark):
     chosen = random.Random(5)
     rows = [(i, [chosen.gauss(0, 1) for _ in range(8)], "x") for i in range(400)]
