@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from oncostage.functions.labels import table_stage
 from oncostage.functions.text import blank_to_null
 from oncostage.operators.biomarkers import histology
+from oncostage.operators.cohort import FIRST_DIAGNOSIS_SQL
 from oncostage.operators.documents import window_flags
 
 #: Steps from diagnosis to a lobular report that documents can prove, in their order.
@@ -98,3 +99,26 @@ def split_patient_ids(diagnoses: DataFrame, documents: DataFrame, patients: Data
         F.col("longest.diagnosed").alias("date_before"), "date_after",
         F.col("longest.documents").alias("documents_before"), "documents_after", "stored_rows",
     )
+
+
+# :func:`coded_tnm_agreement` for the C50 cohort in plain SQL (DuckDB dialect) over views named
+# ``diagnoses`` and ``patient_stage_current``.
+CODED_TNM_AGREEMENT_SQL = (
+    "WITH first AS ("
+    + FIRST_DIAGNOSIS_SQL
+    + r"""),
+texts AS (
+    SELECT lower(regexp_replace(f.tnm_code, '\s', '', 'g')) AS coded, lower(regexp_replace(p.t, '\s', '', 'g')) AS t,
+           lower(regexp_replace(p.n, '\s', '', 'g')) AS n, lower(regexp_replace(p.m, '\s', '', 'g')) AS m
+    FROM first AS f JOIN patient_stage_current AS p ON p.ipp = f.ipp
+),
+pairs AS (
+    SELECT 'T' AS axis, regexp_extract(coded, 't([0-9x]|is)') AS coded, regexp_extract(t, 't([0-9x]|is)') AS stored FROM texts
+    UNION ALL SELECT 'N', regexp_extract(coded, 'n[0-9x]'), regexp_extract(n, 'n[0-9x]') FROM texts
+    UNION ALL SELECT 'M', regexp_extract(coded, 'm[0-9x]'), regexp_extract(m, 'm[0-9x]') FROM texts
+)
+SELECT axis, coalesce(nullif(coded, ''), 'none') AS coded, coalesce(nullif(stored, ''), 'none') AS stored, count(*) AS patients
+FROM pairs
+GROUP BY ALL
+"""
+)

@@ -168,3 +168,23 @@ LEFT JOIN counts AS c ON c.annee = g.annee AND c.stage = g.stage
 ORDER BY annee, stage
 """
 )
+
+
+# :func:`annual_biomarker_profile` for the C50 cohort in plain SQL (DuckDB dialect) over the same views.
+ANNUAL_BIOMARKER_PROFILE_SQL = (
+    "WITH first AS ("
+    + FIRST_DIAGNOSIS_SQL
+    + r"""),
+labels AS (
+    SELECT f.ipp, year(f.date_prelevement) AS annee, upper(trim(p.hormone_receptor_status_project)) AS hormone_receptor,
+           upper(trim(p.her2_qualification_project)) AS her2
+    FROM first AS f JOIN patient_stage_current AS p ON p.ipp = f.ipp
+)
+SELECT CAST(annee AS INTEGER) AS annee,
+       CASE WHEN hormone_receptor IN ('POSITIVE', 'NEGATIVE') THEN hormone_receptor ELSE 'UNKNOWN' END AS hormone_receptor,
+       CASE WHEN her2 IN ('POSITIVE', 'LOW', 'ULTRALOW', 'HER2_NULL') THEN her2 ELSE 'UNKNOWN' END AS her2,
+       count(DISTINCT ipp) AS patients
+FROM labels
+GROUP BY ALL
+"""
+)

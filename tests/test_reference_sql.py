@@ -3,7 +3,9 @@ import os
 import duckdb
 import pytest
 
+from oncostage.operators.audits import CODED_TNM_AGREEMENT_SQL
 from oncostage.operators.cohort import FIRST_DIAGNOSIS_SQL
+from oncostage.operators.reports import ANNUAL_BIOMARKER_PROFILE_SQL
 from oncostage.plans import queries as q
 from oncostage.sources.diagnoses import SCAN_DIAGNOSES_SQL
 
@@ -57,3 +59,10 @@ def test_lobular_counts_from_table_matches_sql(spark, data_root, folder):
     got = sorted(tuple(r) for r in q.lobular_counts_from_table(spark, data_dir).collect())
     want = sorted(_duck_tables(data_dir, LOBULAR_COUNTS_FROM_TABLE_SQL, ["diagnoses", "patient_stage_current"]))
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_patient_table_reports_match_sql(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    for query, sql in ((q.coded_tnm_agreement, CODED_TNM_AGREEMENT_SQL), (q.annual_biomarker_profile, ANNUAL_BIOMARKER_PROFILE_SQL)):
+        assert _spark(query(spark, data_dir)) == sorted(_duck_tables(data_dir, sql, ["diagnoses", "patient_stage_current"]))
