@@ -527,7 +527,7 @@ def _signal_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metastasis_signal(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = add_mentions(_ok_text(inputs.corpus(spark, data_dir)).select("sidecar_path", "pdf_path", "text"), "text", lex.METASTASIS, "_m")
+    docs = add_mentions(_ok_text(inputs.corpus(spark, data_dir)).select("sidecar_path", "pdf_path", "text"), "text", {"_m": lex.METASTASIS})
     return docs.select("sidecar_path", "pdf_path", signal_ops.metastasis_signal(F.col("text"), F.col("_m")).alias("metastasis_signal"))
 
 
