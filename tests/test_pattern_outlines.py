@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from oncostage.functions import lexicon
 from oncostage.functions.regex import add_match_groups, add_mentions, all_matches, has, matches_within, outline, where_possible
+from oncostage.operators import signals
 
 
 def test_outlines_let_every_match_through(spark):
@@ -36,3 +37,16 @@ def test_positions_and_groups_of_matches(spark):
     assert [text[m.start : m.end] for m in row.met] == ["métast", "métast"]
     assert [(m.g1, m.g2, m.g3) for m in row.tnm] == [("pT2", "N1", ""), ("ypT1c", "N0", "M0")]
     assert empty.met == [] and empty.tnm == []
+
+
+def test_signals_find_their_own_flags(spark):
+    # Made-up findings.
+    rows = spark.createDataFrame([("Métastases hépatiques du foie, surveillance.",), ("Pas de métastase.",)], "text string")
+    rows = add_mentions(rows, "text", signals.MENTION_PATTERNS)
+    text, c = F.col("text"), F.col
+    got = rows.select(
+        signals.metastasis_signal(text, c("_m_met")),
+        signals.melanoma_nodal_signal(text, c("_m_mel_nodes"), F.lit(False)),
+        signals.melanoma_metastasis_confirmed(text, c("_m_mel_conf")),
+    ).collect()
+    assert [tuple(r) for r in got] == [(True, "unknown", False), (False, "unknown", False)]
