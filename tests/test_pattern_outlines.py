@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from oncostage.functions import lexicon
-from oncostage.functions.regex import add_match_groups, add_mentions, all_matches, has, matches_within, outline, where_possible
+from oncostage.functions.regex import add_match_groups, add_mentions, all_matches, has, longest_match, matches_within, outline, passages, where_possible
 from oncostage.operators import signals
 
 
@@ -50,3 +50,25 @@ def test_signals_find_their_own_flags(spark):
         signals.melanoma_metastasis_confirmed(text, c("_m_mel_conf")),
     ).collect()
     assert [tuple(r) for r in got] == [(True, "unknown", False), (False, "unknown", False)]
+
+
+def test_only_passages_of_long_texts_are_matched(spark):
+    # Made-up reports: tokens far apart, cut off by letters, across long blanks, beside control characters.
+    filler = "Compte rendu satisfaisant, sans particularité. " * 40
+    texts = [
+        f"{filler}pT2 N1 M0 {filler}ypT1c, N0{filler}", f"{filler}xT3 T4x, tissu, T1a{filler}", f"T2{chr(10) * 90}N1{filler}",
+        f"{filler}\x01T2 N0\x02 M0{filler}", f"{filler}T2 {'é' * 110} N1 M0", f"{filler}T2 (IRM)", f"pT1{filler * 3}pT3",
+    ]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    text = F.col("text")
+    for pattern in (lexicon.T_TOKEN, lexicon.N_TOKEN, lexicon.TNM_STRICT, lexicon.TNM_LOOSE, lexicon.BREAST_PTNM, lexicon.T_MRI, lexicon.TREATMENT):
+        got = rows.select(all_matches(text, pattern).alias("cut"), matches_within(text, pattern).alias("whole")).collect()
+        assert [r["cut"] for r in got] == [r["whole"] for r in got]
+    read = rows.select(F.aggregate(passages(text, lexicon.T_TOKEN), F.lit(0), lambda n, p: n + F.length(p)).alias("n")).first().n
+    assert 0 < read < len(texts[0]) / 10
+
+
+def test_longest_match_of_a_pattern():
+    assert longest_match(r"\b(?:ab|c[de]f(?:gh)?)\b[\s\S]{0,20}x") == 27
+    assert longest_match(r"(?<![a-z])t\s*1") == 18
+    assert longest_match(r"[0-9]+ mm") is None
